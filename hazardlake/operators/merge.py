@@ -29,10 +29,6 @@ from pyspark.sql import functions as F
 from hazardlake.functions.dates import staged_date
 from hazardlake.schemas import HAZARD_COLUMNS, NOTIFICATION_COLUMNS, NOTIFICATION_TEXT
 
-LONG_MAX = (1 << 63) - 1
-LONG_MIN = -(1 << 63)
-
-
 def valid_reference(col: Column) -> Column:
     """A key longer than one character once trailing spaces are removed."""
     return F.length(F.rtrim(col)) > 1
@@ -66,28 +62,35 @@ def upsert_notifications(target: DataFrame, latest: DataFrame) -> DataFrame:
     return kept.select(*NOTIFICATION_COLUMNS).unionByName(latest.select(*NOTIFICATION_COLUMNS))
 
 
-def _new_ids(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """Give ``rows`` ids that no kept row uses and that are unique among them.
+def _new_ids(rows: DataFrame, kept: DataFrame, max_rounds: int = 16) -> DataFrame:
+    """Give ``rows`` (distinct) ids that no kept row uses and that are unique
+    among them.
 
-    Ids are ``monotonically_increasing_id`` offsets from just above the
-    greatest kept id (or below the least one when the top of the range is
-    taken), both read from one single-row aggregate.  The offsets are
-    unique within the write; a retried task regenerates its partition's rows
-    and ids together.
+    An id is the 64-bit hash of the row's JSON text (names included, so
+    nulls cannot swap places) and a salt.  Ids that clash with a kept id or
+    with each other are re-hashed with the next salt, and the check repeats
+    until none clash, so uniqueness is exact.  Only the new rows' ids meet
+    the kept ids, in a semi join; the assigned rows are checkpointed so each
+    round reads them rather than recomputing them.  The same rows always get
+    the same ids, so a replayed merge writes identical tables.
     """
-    bounds = kept.agg(F.max("id").alias("hi"), F.min("id").alias("lo")).first()
-    hi, lo = bounds["hi"], bounds["lo"]
-    span = 1 << 50
-    seq = F.monotonically_increasing_id()
-    if hi is None:
-        ids = seq
-    elif hi < LONG_MAX - span:
-        ids = F.lit(hi + 1) + seq
-    elif lo > LONG_MIN + span:
-        ids = F.lit(lo - 1) - seq
-    else:
-        raise ValueError("child ids occupy both ends of the id range; no free block")
-    return rows.select(ids.alias("id"), "*")
+    content = F.to_json(F.struct(*[F.col(c) for c in rows.columns]))
+    assigned = rows.withColumn("_content", content).withColumn(
+        "id", F.xxhash64(F.col("_content"), F.lit(0))
+    ).checkpoint(eager=True)
+    kept_ids = kept.select("id")
+    for salt in range(1, max_rounds + 1):
+        dup = assigned.groupBy("id").count().where(F.col("count") > 1).select("id")
+        clash = assigned.select("id").join(kept_ids, "id", "left_semi")
+        bad_ids = dup.unionByName(clash).distinct().checkpoint(eager=True)
+        if bad_ids.isEmpty():
+            return assigned.drop("_content")
+        good = assigned.join(bad_ids, "id", "left_anti")
+        redo = assigned.join(bad_ids, "id", "left_semi").withColumn(
+            "id", F.xxhash64(F.col("_content"), F.lit(salt))
+        )
+        assigned = good.unionByName(redo).checkpoint(eager=True)
+    raise RuntimeError("could not assign unique child ids")
 
 
 def _latest_batch_rows(staged: DataFrame, parents: DataFrame, columns: list[str]) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from hazardlake.functions.dates import parse_dmy
 from hazardlake.functions.text import decode_entities, strip_ws
 
-# An href attribute in double or single quotes; group 2 is the value.
-HREF_PATTERN = r"""(?i)\bhref\s*=\s*(["'])(.*?)\1"""
+# An href attribute and its quoted value, double or single quotes (group 1,
+# quotes included).
+HREF_PATTERN = r"""(?i)\bhref\s*=\s*("[^"]*"|'[^']*')"""
 # A text node: what lies between a '>' and the next '<'.
 TEXT_NODE_PATTERN = r">([^<]*)<"
 REFERENCE_MARKER = "REFERENCE="
@@ -21,8 +22,10 @@ REFERENCE_MARKER = "REFERENCE="
 
 def reference_links(html: Column) -> Column:
     """Array of the decoded href values that carry a reference, in page order."""
-    hrefs = F.regexp_extract_all(html, F.lit(HREF_PATTERN), 2)
-    decoded = F.transform(hrefs, lambda h: decode_entities(h))
+    quoted = F.regexp_extract_all(html, F.lit(HREF_PATTERN), 1)
+    decoded = F.transform(
+        quoted, lambda q: decode_entities(F.substring(q, F.lit(2), F.length(q) - 2))
+    )
     return F.filter(decoded, lambda h: F.instr(h, REFERENCE_MARKER) > 0)
 
 
