@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from hazardlake.sources.listing import marker_of, page_dates, reference_links, references_of
 
-EARLIEST = dt.date(1, 1, 1)
-
 
 def page_markers(pages: DataFrame) -> DataFrame:
     """``start_row, marker`` for every page with at least one listed date."""
@@ -38,10 +36,11 @@ def pages_in_range(
 
     ``lo=None`` means no lower bound: every page up to ``hi`` qualifies.
     """
-    lo = lo or EARLIEST
+    scoped = markers.where(F.col("start_row") >= start_row)
+    if lo is None:
+        return scoped.where(F.col("marker") <= F.lit(hi))
     if hi <= lo:
         return markers.where(F.lit(False))
-    scoped = markers.where(F.col("start_row") >= start_row)
     stop = scoped.where(F.col("marker") <= F.lit(lo)).agg(F.min("start_row")).scalar()
     return scoped.where(
         (F.col("marker") <= F.lit(hi)) & (stop.isNull() | (F.col("start_row") <= stop))
