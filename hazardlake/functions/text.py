@@ -6,14 +6,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Python's str.strip() removes these: ASCII white space plus the Unicode
-# separators; Spark's trim() removes only spaces, so a regex is used.
-_WS = r"[\s\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# The characters Python's str.strip() removes: ASCII white space, the
+# information separators, NEL, and the Unicode space separators.
+WHITESPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space (tabs and newlines included)."""
-    return F.regexp_replace(col, rf"^{_WS}+|{_WS}+$", "")
+    """Remove leading and trailing white space (tabs and newlines included);
+    Spark's plain trim() removes only spaces."""
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def decode_entities(col: Column) -> Column:

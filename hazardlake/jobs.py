@@ -27,15 +27,21 @@ from hazardlake.session import scratch_location
 from hazardlake.sources import documents as D
 from hazardlake.sources import listing as SL
 from hazardlake.sources.store import TableStore
-from hazardlake.sources.tables import read_table, table_path
+from hazardlake.sources.tables import read_table, spread, table_path
 from hazardlake.streaming import load_stream as LS
 
 RANGE_LO = dt.date(2020, 1, 1)
 RANGE_HI = dt.date(2021, 2, 1)
 
 
+# Tables whose rows carry whole pages or documents to parse, with a key
+# unique per row where the table promises one.
+TEXT_TABLES = {"listing_pages": ["start_row"], "xml_documents": None}
+
+
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)
+    df = read_table(spark, folder, name)
+    return spread(df, TEXT_TABLES[name]) if name in TEXT_TABLES else df
 
 
 def _store(spark: SparkSession, folder: str, label: str, tables=()) -> TableStore:
@@ -140,7 +146,7 @@ def page_markers(spark, folder):
 
 
 def pages_in_range(spark, folder, lo=RANGE_LO, hi=RANGE_HI):
-    return L.pages_in_range(page_markers(spark, folder), lo, hi)
+    return L.pages_in_range(page_markers(spark, folder).checkpoint(eager=True), lo, hi)
 
 
 def references_to_fetch(spark, folder, lo=RANGE_LO, hi=RANGE_HI):

@@ -50,14 +50,10 @@ def notification_years(notifications: DataFrame) -> DataFrame:
     ).where(F.col("country").isNotNull() & F.col("year").isNotNull())
 
 
-def notifications_per_country_year(notifications: DataFrame, approx_rsd: float | None = None) -> DataFrame:
-    """Distinct references per (country, year); approximate with ``approx_rsd``."""
+def notifications_per_country_year(notifications: DataFrame) -> DataFrame:
+    """Distinct references per (country, year)."""
     ny = notification_years(notifications)
-    if approx_rsd is None:
-        agg = F.count_distinct("reference").alias("n")
-    else:
-        agg = F.approx_count_distinct("reference", rsd=approx_rsd).cast("double").alias("n")
-    return ny.groupBy("country", "year").agg(agg)
+    return ny.groupBy("country", "year").agg(F.count_distinct("reference").alias("n"))
 
 
 def _gdp_keys(gdp: DataFrame) -> DataFrame:
@@ -73,15 +69,42 @@ def notifications_vs_gdp(notifications: DataFrame, gdp: DataFrame) -> DataFrame:
     )
 
 
-def approx_notifications_vs_gdp(
-    notifications: DataFrame, gdp: DataFrame, rsd: float = 0.01
+def approx_notifications_per_country_year(
+    notifications: DataFrame, rsd: float = 0.01, exact_below: int = 1000
 ) -> DataFrame:
-    """As ``notifications_vs_gdp`` with a HyperLogLog++ distinct count.
-
-    ``rsd=0.01`` keeps every group's error well inside 5% (five standard
-    errors); each group's sketch is a fixed 16k registers, merged map-side.
+    """Distinct references per (country, year): exact for small groups, a
+    HyperLogLog++ sketch for large ones.
+
+    A sketch can merge two of a few values into one register, so small
+    groups are counted exactly: a group with at most ``exact_below`` rows
+    has at most that many distinct references, and counting them moves at
+    most that many keys.  Larger groups are sketched (``rsd=0.01``: a 5%
+    error is five standard errors); each sketch is fixed-size and merges
+    map-side, so a hot reporting country never gathers its references in one
+    task.  Group sizes come from one small aggregate (a row per country and
+    year) joined back to the rows.
     """
-    counts = notifications_per_country_year(notifications, approx_rsd=rsd)
+    ny = notification_years(notifications)
+    sizes = ny.groupBy("country", "year").agg(F.count(F.lit(1)).alias("rows"))
+    tagged = ny.join(sizes, ["country", "year"])
+    small = (
+        tagged.where(F.col("rows") <= exact_below)
+        .groupBy("country", "year")
+        .agg(F.count_distinct("reference").cast("double").alias("n"))
+    )
+    large = (
+        tagged.where(F.col("rows") > exact_below)
+        .groupBy("country", "year")
+        .agg(F.approx_count_distinct("reference", rsd=rsd).cast("double").alias("n"))
+    )
+    return small.unionByName(large)
+
+
+def approx_notifications_vs_gdp(
+    notifications: DataFrame, gdp: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """As ``notifications_vs_gdp`` with an approximate distinct count."""
+    counts = approx_notifications_per_country_year(notifications, rsd, exact_below)
     g = _gdp_keys(gdp).distinct()
     return g.join(counts, ["country", "year"]).select(
         "country", "value", "year", F.col("n").alias("approx_instances")
@@ -146,9 +169,9 @@ def country_means(profile: DataFrame) -> DataFrame:
 
 def year_range(df: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Rows with ``lo < year <= hi``; bounds default to the rows' own."""
-    agg = df.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    lo_c = F.lit(lo) if lo is not None else agg.select("lo").scalar()
-    hi_c = F.lit(hi) if hi is not None else agg.select("hi").scalar()
+    bounds = df.agg(F.struct(F.min("year").alias("lo"), F.max("year").alias("hi"))).scalar()
+    lo_c = F.lit(lo) if lo is not None else bounds["lo"]
+    hi_c = F.lit(hi) if hi is not None else bounds["hi"]
     return df.where((F.col("year") > lo_c) & (F.col("year") <= hi_c))
 
 
@@ -162,18 +185,22 @@ def histogram(df: DataFrame, x: str, weight: str, bins: int = BINS, normalise: b
     bounds are scalar subqueries and the bin list comes from ``sequence``.
     """
     stats = df.agg(
-        F.min(x).alias("m"), F.max(x).alias("mx"), F.sum(weight).alias("total"), F.count(F.lit(1)).alias("k")
+        F.struct(
+            F.min(x).alias("m"),
+            F.max(x).alias("mx"),
+            F.sum(weight).alias("total"),
+            F.count(F.lit(1)).alias("k"),
+        ).alias("s")
     )
-    m = stats.select("m").scalar()
-    mx = stats.select("mx").scalar()
-    total = stats.select("total").scalar()
+    s = stats.scalar()
+    m, mx, total = s["m"], s["mx"], s["total"]
     same = mx == m
     w = F.when(same, F.lit(1.0)).otherwise((mx - m) / F.lit(float(bins)))
     nbins = F.when(same, F.lit(1)).otherwise(F.lit(bins))
     raw = F.floor((F.col(x) - m) / w).cast("int")
     b = F.least(F.greatest(raw, F.lit(0)), nbins - 1)
     summed = df.select(b.alias("bin"), F.col(weight).alias("wt")).groupBy("bin").agg(F.sum("wt").alias("sw"))
-    grid = stats.where(F.col("k") > 0).select(
+    grid = stats.where(F.col("s.k") > 0).select(
         F.explode(F.sequence(F.lit(0), nbins - 1)).alias("bin")
     )
     joined = grid.join(summed, "bin", "left")

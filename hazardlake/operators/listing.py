@@ -50,14 +50,23 @@ def pages_in_range(
 def references_to_fetch(
     pages: DataFrame, lo: dt.date | None, hi: dt.date, start_row: int = 1
 ) -> DataFrame:
-    """Distinct upper-cased references listed on the pages a load reads."""
-    marked = pages.select(
-        "start_row",
-        "html",
-        marker_of(page_dates(F.col("html"))).alias("marker"),
-    ).where(F.col("marker").isNotNull())
-    chosen = pages_in_range(marked, lo, hi, start_row)
-    refs = chosen.select(F.explode(references_of(reference_links(F.col("html")))).alias("r"))
+    """Distinct upper-cased references listed on the pages a load reads.
+
+    Each page is parsed once into (start_row, marker, references), which is
+    checkpointed: the stopping offset and the selection both read that
+    small summary instead of the pages.
+    """
+    summary = (
+        pages.select(
+            "start_row",
+            marker_of(page_dates(F.col("html"))).alias("marker"),
+            references_of(reference_links(F.col("html"))).alias("refs"),
+        )
+        .where(F.col("marker").isNotNull())
+        .checkpoint(eager=True)
+    )
+    chosen = pages_in_range(summary, lo, hi, start_row)
+    refs = chosen.select(F.explode("refs").alias("r"))
     return refs.select(F.upper("r").alias("reference")).distinct()
 
 

@@ -80,11 +80,15 @@ def _new_ids(rows: DataFrame, kept: DataFrame, max_rounds: int = 16) -> DataFram
     ).checkpoint(eager=True)
     kept_ids = kept.select("id")
     for salt in range(1, max_rounds + 1):
-        dup = assigned.groupBy("id").count().where(F.col("count") > 1).select("id")
-        clash = assigned.select("id").join(kept_ids, "id", "left_semi")
-        bad_ids = dup.unionByName(clash).distinct().checkpoint(eager=True)
+        new_ids = assigned.select("id")
+        dup = new_ids.groupBy("id").count().where(F.col("count") > 1).select("id")
+        # Kept ids probe the (few) new ids, so only the new side is shuffled
+        # or broadcast, never the whole kept table.
+        clash = kept_ids.join(new_ids, "id", "left_semi")
+        bad_ids = dup.unionByName(clash)
         if bad_ids.isEmpty():
             return assigned.drop("_content")
+        bad_ids = bad_ids.distinct().checkpoint(eager=True)
         good = assigned.join(bad_ids, "id", "left_anti")
         redo = assigned.join(bad_ids, "id", "left_semi").withColumn(
             "id", F.xxhash64(F.col("_content"), F.lit(salt))

@@ -39,8 +39,8 @@ def year_bounds(years: DataFrame) -> tuple[Column, Column]:
     Pass the facts, or any frame with the same years (every notification
     yields at least one fact row, so its years are the facts' years).
     """
-    agg = years.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    return agg.select("lo").scalar(), agg.select("hi").scalar()
+    bounds = years.agg(F.struct(F.min("year").alias("lo"), F.max("year").alias("hi"))).scalar()
+    return bounds["lo"], bounds["hi"]
 
 
 def filter_facts(facts: DataFrame, flt: FactFilter = FactFilter(), years: DataFrame | None = None) -> DataFrame:
@@ -153,16 +153,17 @@ def country_box_stats(totals: DataFrame) -> DataFrame:
     scalar subqueries over the (per-country, bounded) totals.
     """
     t = F.col("num_instances").cast("double")
-    q = totals.agg(
-        F.percentile(t, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
-    )
-    q1 = q.select(F.col("q")[0]).scalar()
-    med = q.select(F.col("q")[1]).scalar()
-    q3 = q.select(F.col("q")[2]).scalar()
+    q = totals.agg(F.percentile(t, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))).scalar()
+    q1, med, q3 = q[0], q[1], q[2]
     iqr = q3 - q1
     lo_fence, hi_fence = q1 - 1.5 * iqr, q3 + 1.5 * iqr
-    lower = totals.agg(F.min(F.when(t >= lo_fence, t))).scalar()
-    upper = totals.agg(F.max(F.when(t <= hi_fence, t))).scalar()
+    whiskers = totals.agg(
+        F.struct(
+            F.min(F.when(t >= lo_fence, t)).alias("lower"),
+            F.max(F.when(t <= hi_fence, t)).alias("upper"),
+        )
+    ).scalar()
+    lower, upper = whiskers["lower"], whiskers["upper"]
     return totals.select(
         "country",
         "num_instances",

@@ -188,6 +188,19 @@ def backfill_monthly(
     )
 
 
+def create_tables(store: TableStore) -> DataFrame:
+    """Create each of the six staging and target tables that is absent, as
+    an empty table; existing tables are left as they are."""
+    names = [*TARGET_TABLES, *STAGING_TABLES]
+    snap = store.snapshot()
+    missing = [n for n in names if n not in snap.tables]
+    if missing:
+        snap = store.commit({n: [] for n in missing}, base=snap)
+    counts = store.counts(names, snap)
+    rows = [(n, n in missing, counts[n]) for n in names]
+    return store.spark.createDataFrame(rows, "table_name string, created boolean, row_count bigint")
+
+
 def clear_tables(store: TableStore, action: str = "truncate") -> DataFrame:
     """Empty (``truncate``), drop (``delete``) or empty then drop (``all``)
     the six staging and target tables, children before parents.

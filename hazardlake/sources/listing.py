@@ -40,7 +40,9 @@ def references_of(links: Column) -> Column:
 def page_dates(html: Column) -> Column:
     """Array of the dates that text nodes wholly write, in page order."""
     nodes = F.regexp_extract_all(html, F.lit(TEXT_NODE_PATTERN), 1)
-    parsed = F.transform(nodes, lambda t: parse_dmy(t, "/", trim=True))
+    # Only nodes with two slashes can be dates; the rest skip the parse.
+    candidates = F.filter(nodes, lambda t: F.length(t) - F.length(F.replace(t, F.lit("/"), F.lit(""))) == 2)
+    parsed = F.transform(candidates, lambda t: parse_dmy(t, "/", trim=True))
     return F.filter(parsed, lambda d: d.isNotNull())
 
 

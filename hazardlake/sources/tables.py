@@ -49,3 +49,20 @@ def read_jdbc(spark: SparkSession, url: str, table: str, options: dict[str, str]
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+
+def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    session's parallelism) when the scan yields fewer.
+
+    Meant for per-row CPU work (HTML regex, XML parsing) over inputs stored
+    in a few large row groups.  ``keys`` must be unique per row, so hashing
+    cannot gather a hot group in one task; without keys rows are dealt round
+    robin.  An input already split into enough partitions is returned
+    unchanged, so large inputs get no extra shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, *keys) if keys else df.repartition(want)
