@@ -50,19 +50,27 @@ def notification_years(notifications: DataFrame) -> DataFrame:
     ).where(F.col("country").isNotNull() & F.col("year").isNotNull())
 
 
-def notifications_per_country_year(notifications: DataFrame) -> DataFrame:
-    """Distinct references per (country, year)."""
+def notifications_per_country_year(notifications: DataFrame, unique_references: bool = True) -> DataFrame:
+    """Distinct references per (country, year).
+
+    ``reference`` is the notifications table's key, so by default the rows
+    per group are counted: a partial count, with no shuffle of the
+    references themselves.  Pass ``unique_references=False`` for an input in
+    which a reference can repeat (such as staged versions); that counts
+    distinct values, shuffling the (country, year, reference) keys.
+    """
     ny = notification_years(notifications)
-    return ny.groupBy("country", "year").agg(F.count_distinct("reference").alias("n"))
+    n = F.count("reference") if unique_references else F.count_distinct("reference")
+    return ny.groupBy("country", "year").agg(n.alias("n"))
 
 
 def _gdp_keys(gdp: DataFrame) -> DataFrame:
     return gdp_values(gdp).where(F.col("country").isNotNull() & F.col("year").isNotNull())
 
 
-def notifications_vs_gdp(notifications: DataFrame, gdp: DataFrame) -> DataFrame:
+def notifications_vs_gdp(notifications: DataFrame, gdp: DataFrame, unique_references: bool = True) -> DataFrame:
     """Distinct notifications per (country, value, year) of matched GDP rows."""
-    counts = notifications_per_country_year(notifications)
+    counts = notifications_per_country_year(notifications, unique_references)
     g = _gdp_keys(gdp).distinct()
     return g.join(counts, ["country", "year"]).select(
         "country", "value", "year", F.col("n").cast("bigint").alias("num_instances")
@@ -137,12 +145,16 @@ def smoking_vs_gdp(indicators: DataFrame, gdp: DataFrame) -> DataFrame:
 
 
 def country_profile(
-    notifications: DataFrame, gdp: DataFrame, indicators: DataFrame, indicator: str | None = None
+    notifications: DataFrame,
+    gdp: DataFrame,
+    indicators: DataFrame,
+    indicator: str | None = None,
+    unique_references: bool = True,
 ) -> DataFrame:
     """Per (country, GDP value) over the three-way match: distinct
     notifications and mean indicator value.  ``indicator=None`` keeps every
     indicator and stratum; pass the youth-smoking text for that variant."""
-    counts = notifications_per_country_year(notifications)
+    counts = notifications_per_country_year(notifications, unique_references)
     tob = tobacco_per_country_year(indicators, indicator)
     g = (
         _gdp_keys(gdp)

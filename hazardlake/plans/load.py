@@ -18,7 +18,8 @@ from hazardlake.operators import merge as M
 from hazardlake.operators.listing import references_to_fetch
 from hazardlake.schemas import STAGING_TABLES, TARGET_TABLES
 from hazardlake.sources import documents as D
-from hazardlake.sources.staging import quarantine, read_batch, stage
+from hazardlake.schemas import TABLE_SCHEMAS
+from hazardlake.sources.staging import quarantine, read_batch, write_batch
 from hazardlake.sources.store import Snapshot, TableStore
 
 STAGING_OF = {
@@ -42,17 +43,25 @@ def stage_documents(store: TableStore, docs: DataFrame, batch_id: int) -> DataFr
     Returns ``table_name, rows_written``: rows the batch now holds per table.
     """
     parsed = parse_batch(docs)
-    snap = store.snapshot()
+    snap = stage_parsed(store, parsed, batch_id)
+    counts = store.counts(STAGING_TABLES, snap, batch_ids=[batch_id])
+    rows = [(name, counts[name]) for name in STAGING_TABLES]
+    return store.spark.createDataFrame(rows, "table_name string, rows_written bigint")
+
+
+def stage_parsed(store: TableStore, parsed: DataFrame, batch_id: int) -> Snapshot:
+    """Write the shredded rows of parsed documents as one staging batch, and
+    the rejected documents to quarantine."""
+    folders, snap = store.staging_folders(STAGING_TABLES)
     shredded = {
         "stg_notifications": D.document_notifications(parsed).drop("fetched_at"),
         "stg_hazards": D.document_hazards(parsed).drop("fetched_at"),
         "stg_countries": D.document_countries(parsed).drop("fetched_at"),
     }
     for name, df in shredded.items():
-        snap = stage(store, name, df, batch_id, snap)
+        write_batch(df, folders[name], batch_id, TABLE_SCHEMAS[name])
     quarantine(store, parsed.where(~F.col("accepted")), batch_id)
-    rows = [(name, read_batch(store, name, [batch_id], snap).count()) for name in STAGING_TABLES]
-    return store.spark.createDataFrame(rows, "table_name string, rows_written bigint")
+    return snap
 
 
 def merge_tables(
@@ -60,6 +69,7 @@ def merge_tables(
     staged: dict[str, DataFrame],
     batch_ids: list[int] | None = None,
     snap: Snapshot | None = None,
+    before: dict[str, int] | None = None,
 ) -> tuple[Snapshot, dict[str, int], dict[str, int]]:
     """Merge staged frames into new target versions and publish them.
 
@@ -67,7 +77,7 @@ def merge_tables(
     every batch in ``batch_ids`` has been applied already, nothing changes.
     """
     snap = snap or store.snapshot()
-    before = store.counts(TARGET_TABLES, snap)
+    before = before or store.counts(TARGET_TABLES, snap)
     if batch_ids and set(batch_ids) <= set(snap.batches):
         return snap, before, before
     target = {name: store.read(name, snap) for name in TARGET_TABLES}
@@ -117,24 +127,24 @@ def load_between_dates(
     snap = store.snapshot()
     if batch_id in snap.batches:
         counts = store.counts(TARGET_TABLES, snap)
-        staged_counts = {
-            t: read_batch(store, STAGING_OF[t], [batch_id], snap).count() for t in TARGET_TABLES
-        }
+        staged = store.counts(STAGING_TABLES, snap, batch_ids=[batch_id])
+        staged_counts = {t: staged[STAGING_OF[t]] or 0 for t in TARGET_TABLES}
         return _count_rows(spark, staged_counts, counts, counts)
     if lo is not None and hi <= lo:
         counts = store.counts(TARGET_TABLES, snap)
         return _count_rows(spark, {t: 0 for t in TARGET_TABLES}, counts, counts)
     refs = references_to_fetch(pages, lo, hi)
     chosen = docs.join(refs, F.upper(docs["reference"]) == refs["reference"], "left_semi")
-    stage_documents(store, chosen, batch_id)
-    snap = store.snapshot()
+    snap = stage_parsed(store, parse_batch(chosen), batch_id)
     staged = {name: read_batch(store, name, [batch_id], snap) for name in STAGING_TABLES}
-    staged_counts = {t: staged[STAGING_OF[t]].count() for t in TARGET_TABLES}
-    if staged_counts["notifications"] == 0 and staged_counts["countries"] == 0 and staged_counts["hazards"] == 0:
-        counts = store.counts(TARGET_TABLES, snap)
+    counted = store.counts(TARGET_TABLES, snap)
+    staged_all = store.counts(STAGING_TABLES, snap, batch_ids=[batch_id])
+    staged_counts = {t: staged_all[STAGING_OF[t]] for t in TARGET_TABLES}
+    before = {t: counted[t] for t in TARGET_TABLES}
+    if not any(staged_counts.values()):
         store.commit({}, batches=[batch_id], base=snap)
-        return _count_rows(spark, staged_counts, counts, counts)
-    _, before, after = merge_tables(store, staged, [batch_id], snap)
+        return _count_rows(spark, staged_counts, before, before)
+    _, before, after = merge_tables(store, staged, [batch_id], snap, before)
     return _count_rows(spark, staged_counts, before, after)
 
 
@@ -167,11 +177,7 @@ def backfill_monthly(
     refs = references_to_fetch(pages, lo, hi)
     chosen = docs.join(refs, F.upper(docs["reference"]) == refs["reference"], "left_semi")
     parsed = parse_batch(chosen)
-    snap = store.snapshot()
-    snap = stage(store, "stg_notifications", D.document_notifications(parsed).drop("fetched_at"), batch_id, snap)
-    snap = stage(store, "stg_hazards", D.document_hazards(parsed).drop("fetched_at"), batch_id, snap)
-    snap = stage(store, "stg_countries", D.document_countries(parsed).drop("fetched_at"), batch_id, snap)
-    quarantine(store, parsed.where(~F.col("accepted")), batch_id)
+    stage_parsed(store, parsed, batch_id)
     acc = F.col("accepted")
     per_doc = parsed.select(
         D.case_month(parsed).alias("month"),

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazardlake.operators import merge as M
-from hazardlake.plans.load import parse_batch
+from hazardlake.plans.load import parse_batch, stage_parsed
 from hazardlake.schemas import TABLE_SCHEMAS, TARGET_TABLES, XML_DOCUMENTS
-from hazardlake.sources import documents as D
-from hazardlake.sources.staging import quarantine, read_batch, stage
+from hazardlake.sources.staging import read_batch
 from hazardlake.sources.store import TableStore
 
 VERSIONS = "stream_versions"
@@ -59,11 +58,7 @@ def apply_micro_batch(store: TableStore, docs: DataFrame, batch_id: int) -> None
     snap = store.snapshot()
     if batch_id in snap.batches:
         return
-    parsed = parse_batch(docs)
-    snap = stage(store, "stg_notifications", D.document_notifications(parsed).drop("fetched_at"), batch_id, snap)
-    snap = stage(store, "stg_hazards", D.document_hazards(parsed).drop("fetched_at"), batch_id, snap)
-    snap = stage(store, "stg_countries", D.document_countries(parsed).drop("fetched_at"), batch_id, snap)
-    quarantine(store, parsed.where(~F.col("accepted")), batch_id)
+    snap = stage_parsed(store, parse_batch(docs), batch_id)
     spark = store.spark
     staged = {n: read_batch(store, n, [batch_id], snap) for n in ("stg_notifications", "stg_hazards", "stg_countries")}
     versions = (

@@ -101,3 +101,13 @@ def test_sketch_path_for_large_groups(spark, small):
     sketched = {(r["country"], r["value"], r["year"]): r["approx_instances"] for r in I.approx_notifications_vs_gdp(n, g, exact_below=0).collect()}
     assert set(exact) == set(sketched)
     assert sum(sketched.values()) == pytest.approx(sum(exact.values()), rel=0.05)
+
+
+def test_repeated_references_counted_once(spark, small):
+    from hazardlake.sources.tables import read_table
+
+    n = read_table(spark, small, "notifications")
+    g = read_table(spark, small, "gdp")
+    once = {tuple(r[:3]): r[3] for r in I.notifications_vs_gdp(n, g).collect()}
+    twice = {tuple(r[:3]): r[3] for r in I.notifications_vs_gdp(n.unionByName(n), g, unique_references=False).collect()}
+    assert once == twice
