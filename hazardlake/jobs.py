@@ -183,6 +183,10 @@ def document_countries(spark, folder):
     return D.document_countries(_parsed(spark, folder))
 
 
+def quarantine_summary(spark, folder):
+    return D.quarantine_summary(_parsed(spark, folder))
+
+
 # -- staging, merge and loads -------------------------------------------------
 
 def stage_documents(spark, folder, batch_id=1):

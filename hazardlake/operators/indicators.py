@@ -193,9 +193,11 @@ def histogram(df: DataFrame, x: str, weight: str, bins: int = BINS, normalise: b
     ``bins`` bins over [min, max], the maximum in the last; one bin of width
     1 when all values are equal.  Empty bins are included.  density = summed
     weight / width, or with ``normalise`` summed weight / (total weight x
-    width), so densities integrate to one.  The input is aggregated rows;
-    bounds are scalar subqueries and the bin list comes from ``sequence``.
+    width), so densities integrate to one.  The input is aggregated rows,
+    checkpointed once since the bounds (scalar subqueries) and the bin sums
+    all read it; the bin list comes from ``sequence``.
     """
+    df = df.checkpoint(eager=True)
     stats = df.agg(
         F.struct(
             F.min(x).alias("m"),

@@ -150,8 +150,10 @@ def country_box_stats(totals: DataFrame) -> DataFrame:
 
     Quartiles interpolate linearly at position (n-1)p; whiskers are the
     extreme totals within 1.5 IQR of the quartiles.  Statistics come from
-    scalar subqueries over the (per-country, bounded) totals.
+    scalar subqueries over the (per-country, bounded) totals, which are
+    checkpointed once so the subqueries do not recompute the facts.
     """
+    totals = totals.checkpoint(eager=True)
     t = F.col("num_instances").cast("double")
     q = totals.agg(F.percentile(t, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))).scalar()
     q1, med, q3 = q[0], q[1], q[2]
