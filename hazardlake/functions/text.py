@@ -64,5 +64,5 @@ def clip_head(col: Column, width: int) -> Column:
 
 def clip_tail(col: Column, width: int) -> Column:
     """Keep what lies after the first ``width`` characters when the text is
-    longer than that; the legacy clipping, kept for parity runs."""
+    longer than that, for comparison with tables clipped that way."""
     return F.when(F.length(col) > width, F.substring(col, width + 1, 1 << 30)).otherwise(col)

@@ -55,9 +55,9 @@ def build_fact_table(
     """Fact rows for the reports, in the columns of ``FACT_COLUMNS``.
 
     ``country`` is the flagged country or else the reporter; ``origin`` is
-    the flagged country of role 0 and ``distribution`` that of role 1, or 2
-    too with ``other_as_distribution`` (the stored flag could hold only two
-    values, so "other" has always been reported as distribution).
+    the flagged country of role 0 and ``distribution`` that of role 1, and
+    of role 2 ("other") too unless ``other_as_distribution`` is False: the
+    reports have two roles, origin and distribution.
     """
     n = notification_attributes(notifications)
     distr_roles = [1, 2] if other_as_distribution else [1]

@@ -24,6 +24,7 @@ def pages_frame(spark, pages):
 
 
 def test_references_and_dates(spark):
+    # Made-up listing pages, including an error page and bad date cells.
     html = page(
         [
             ("31/12/2024", "2024.0001", '"', "&amp;"),
@@ -40,6 +41,7 @@ def test_references_and_dates(spark):
 
 
 def test_markers_and_range(spark):
+    # Made-up pages: a stray newer date, late notifications, no dates.
     def dated(*days):
         return page([(d, f"R{i}", '"', "&amp;") for i, d in enumerate(days)])
 
