@@ -220,8 +220,11 @@ def check_target_integrity(
         parts.append(
             df.groupBy("id").count().where("count > 1").select(*row(table, "duplicate_id", F.col("id")))
         )
+        # Distinct child references first (collapsed map-side), so the anti
+        # join moves one row per reference, not one per child row.
         parts.append(
             df.select("reference")
+            .distinct()
             .join(refs, "reference", "left_anti")
             .select(*row(table, "orphan", F.col("reference")))
         )

@@ -30,6 +30,9 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        # Let Spark remove the checkpoint files it wrote once their
+        # DataFrames are gone; loads checkpoint parsed batches.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     conf.update(extra or {})
     for key, value in conf.items():

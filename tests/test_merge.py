@@ -140,3 +140,19 @@ def test_latest_version_rules(spark):
     assert set(latest) == {"R1", "R2"}
     assert latest["R1"]["subject"] == "new" and latest["R1"]["last_update"] == dt.date(2020, 2, 4)
     assert latest["R2"]["subject"] == "b"
+
+
+def test_integrity_violations(spark):
+    # Made-up target rows breaking each key rule once.
+    n = spark.createDataFrame([("A1",), ("A1",), ("X",), ("B2",)], "reference string")
+    h = spark.createDataFrame([(1, "A1"), (1, "B2"), (2, "ZZ")], "id bigint, reference string")
+    c = spark.createDataFrame([(5, "A1", 0), (6, "B2", 7), (7, "QQ", 1)], "id bigint, reference string, role int")
+    got = {tuple(r) for r in M.check_target_integrity(n, h, c).collect()}
+    assert got == {
+        ("notifications", "duplicate_reference", "A1"),
+        ("notifications", "short_reference", "X"),
+        ("hazards", "duplicate_id", "1"),
+        ("hazards", "orphan", "ZZ"),
+        ("countries", "orphan", "QQ"),
+        ("countries", "bad_role", "B2"),
+    }
