@@ -1,102 +1,62 @@
 """Keep the target tables current from a stream of fetched documents.
 
-Documents are read as a file stream with a declared schema.  Each
-micro-batch is staged as its own batch (``batch_base + epoch``) and merged
-with one commit that records the batch id, so a micro-batch replayed after a
-restart is recognised and skipped: progress lives in the stream checkpoint
-and in the store's commit record together.  No watermark is used; a
-document arriving late is still applied.
-
-Across micro-batches a reference keeps the version latest by
-``last_update``, then by batch order.  The store keeps a small
-``stream_versions`` table (reference, last_update, batch_id) of versions
-this stream has merged, so an older version arriving later does not
-overwrite a newer one; children are replaced only for references whose
-version wins in that micro-batch.
+Documents are read as a file stream with a declared schema, and no watermark
+is used: a document arriving late is still applied.  Each micro-batch is
+staged as batch ``batch_base + epoch`` and merged with one commit that
+records the batch id, so a micro-batch replayed after a restart is
+recognised and skipped.  Progress lives in the stream checkpoint and in the
+store's commit record together.
+
+The final tables equal one batch merge of every document the stream has
+seen, however the input was split and however often the job restarted.  For
+the references a micro-batch touches, the merge reads every row this stream
+has staged for them, in this and earlier micro-batches, and treats those rows
+as one batch.  The latest version then wins by ``last_update`` and subject,
+children are the distinct union of the staged versions' rows, and a child
+staged before its parent arrived is kept once the parent does.  References
+the micro-batch does not touch are not rewritten.  Each micro-batch reads
+the stream's staging, pruned to the stream's batch range, and semi-joins it
+with the touched references.  That read is no larger than the rewrite of
+the target tables that every merge already does.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from hazardlake.operators import merge as M
-from hazardlake.plans.load import parse_batch, stage_parsed
-from hazardlake.schemas import TABLE_SCHEMAS, TARGET_TABLES, XML_DOCUMENTS
+from hazardlake.plans.load import merge_tables, parse_batch, stage_parsed
+from hazardlake.schemas import STAGING_TABLES, TARGET_TABLES, XML_DOCUMENTS
 from hazardlake.sources.staging import read_batch
 from hazardlake.sources.store import TableStore
 
-VERSIONS = "stream_versions"
-TABLE_SCHEMAS.setdefault(
-    VERSIONS,
-    T.StructType(
-        [
-            T.StructField("reference", T.StringType()),
-            T.StructField("last_update", T.DateType()),
-            T.StructField("batch_id", T.LongType()),
-        ]
-    ),
-)
-
 
-def winning_versions(latest: DataFrame, versions: DataFrame) -> DataFrame:
-    """Staged latest rows that beat the version this stream merged before.
+def apply_micro_batch(store: TableStore, docs: DataFrame, batch_id: int, batch_base: int = 0) -> None:
+    """Stage and merge one micro-batch, unless it was applied already.
 
-    A later batch wins unless its ``last_update`` is earlier (null being
-    earliest) than the earlier batch's.
+    ``batch_base`` is the stream's first batch id; staged batches from
+    ``batch_base`` up to ``batch_id`` belong to this stream.
     """
-    prev = versions.select("reference", F.col("last_update").alias("_prev_lu"))
-    joined = latest.join(prev, "reference", "left")
-    lu, p = F.col("last_update"), F.col("_prev_lu")
-    wins = p.isNull() | (lu.isNotNull() & (lu >= p))
-    return joined.where(wins).drop("_prev_lu")
-
-
-def apply_micro_batch(store: TableStore, docs: DataFrame, batch_id: int) -> None:
-    """Stage and merge one micro-batch, unless it was applied already."""
     snap = store.snapshot()
     if batch_id in snap.batches:
         return
     snap = stage_parsed(store, parse_batch(docs), batch_id)
-    spark = store.spark
-    staged = {n: read_batch(store, n, [batch_id], snap) for n in ("stg_notifications", "stg_hazards", "stg_countries")}
-    versions = (
-        store.read(VERSIONS, snap)
-        if VERSIONS in snap.tables
-        else spark.createDataFrame([], TABLE_SCHEMAS[VERSIONS])
-    )
-    latest = M.latest_staged_notifications(staged["stg_notifications"])
-    winners = winning_versions(latest, versions)
-    target = {name: store.read(name, snap) for name in TARGET_TABLES}
-    n_path = store.write_version("notifications", M.upsert_notifications(target["notifications"], winners))
-    winner_refs = staged["stg_notifications"].sparkSession.read.parquet(n_path).select("reference")
-    won = winners.select("reference")
-    c_path = store.write_version(
-        "countries",
-        M.replace_countries(
-            target["countries"],
-            staged["stg_countries"].join(won, "reference", "left_semi"),
-            winner_refs,
-        ),
-    )
-    h_path = store.write_version(
-        "hazards",
-        M.replace_hazards(
-            target["hazards"],
-            staged["stg_hazards"].join(won, "reference", "left_semi"),
-            winner_refs,
-        ),
-    )
-    v_new = versions.join(won, "reference", "left_anti").unionByName(
-        winners.select("reference", "last_update", F.lit(batch_id).cast("bigint").alias("batch_id"))
-    )
-    v_path = store.write_version(VERSIONS, v_new)
-    store.commit(
-        {"notifications": [n_path], "countries": [c_path], "hazards": [h_path], VERSIONS: [v_path]},
-        batches=[batch_id],
-        base=snap,
-    )
+    touched = None
+    for name in STAGING_TABLES:
+        refs = read_batch(store, name, [batch_id], snap).select("reference")
+        touched = refs if touched is None else touched.unionByName(refs)
+    touched = touched.distinct().checkpoint(eager=True)
+    staged = {
+        name: store.read(name, snap)
+        .where(F.col("batch_id").between(batch_base, batch_id))
+        .join(touched, "reference", "left_semi")
+        .withColumn("batch_id", F.lit(batch_base).cast("bigint"))
+        for name in STAGING_TABLES
+    }
+    if touched.isEmpty():
+        store.commit({}, batches=[batch_id], base=snap)
+        return
+    merge_tables(store, staged, [batch_id], snap)
 
 
 def document_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
@@ -116,13 +76,14 @@ def load_stream(
     """Process every document available now, then stop.
 
     Returns ``table_name, rows_before, rows_after, rows_added`` for the
-    three target tables over this run.
+    three target tables over this run.  Give each stream writing to a store
+    its own ``batch_base``, clear of other loads' batch ids.
     """
     spark = store.spark
     before = store.counts(TARGET_TABLES)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        apply_micro_batch(store, batch, batch_base + int(epoch))
+        apply_micro_batch(store, batch, batch_base + int(epoch), batch_base)
 
     query = (
         stream.writeStream.foreachBatch(each)
