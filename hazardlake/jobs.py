@@ -203,22 +203,22 @@ def merge_staging(spark, folder):
     return LD.merge_staging(store, _given_staging(spark, folder))
 
 
-def _merged_store(spark, folder) -> TableStore:
+def _merged_store(spark, folder, tables=TARGET_TABLES) -> TableStore:
     store = _store(spark, folder, "merge", TARGET_TABLES)
-    LD.merge_tables(store, _given_staging(spark, folder))
+    LD.merge_tables(store, _given_staging(spark, folder), tables=tables, count=False)
     return store
 
 
 def upsert_notifications(spark, folder):
-    return _merged_store(spark, folder).read("notifications")
+    return _merged_store(spark, folder, ("notifications",)).read("notifications")
 
 
 def replace_countries(spark, folder):
-    return _merged_store(spark, folder).read("countries")
+    return _merged_store(spark, folder, ("notifications", "countries")).read("countries")
 
 
 def replace_hazards(spark, folder):
-    return _merged_store(spark, folder).read("hazards")
+    return _merged_store(spark, folder, ("notifications", "hazards")).read("hazards")
 
 
 def latest_staged_notifications(spark, folder):

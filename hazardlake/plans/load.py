@@ -70,32 +70,44 @@ def merge_tables(
     batch_ids: list[int] | None = None,
     snap: Snapshot | None = None,
     before: dict[str, int] | None = None,
-) -> tuple[Snapshot, dict[str, int], dict[str, int]]:
+    tables: tuple[str, ...] = TARGET_TABLES,
+    count: bool = True,
+) -> tuple[Snapshot, dict[str, int] | None, dict[str, int] | None]:
     """Merge staged frames into new target versions and publish them.
 
-    Returns the new snapshot and the target counts before and after.  When
-    every batch in ``batch_ids`` has been applied already, nothing changes.
+    Returns the new snapshot and the target counts before and after (None
+    without ``count``).  ``tables`` picks the children to replace besides the
+    notifications, which are always merged since they are the children's
+    parents; the tables are published together.  When every batch in
+    ``batch_ids`` has been applied already, nothing changes.
     """
     snap = snap or store.snapshot()
-    before = before or store.counts(TARGET_TABLES, snap)
+    if count:
+        before = before or store.counts(TARGET_TABLES, snap)
     if batch_ids and set(batch_ids) <= set(snap.batches):
         return snap, before, before
     target = {name: store.read(name, snap) for name in TARGET_TABLES}
     latest = M.latest_staged_notifications(staged["stg_notifications"])
-    n_path = store.write_version("notifications", M.upsert_notifications(target["notifications"], latest))
-    parents = store.spark.read.parquet(n_path).select("reference")
-    c_path = store.write_version(
-        "countries", M.replace_countries(target["countries"], staged["stg_countries"], parents)
-    )
-    h_path = store.write_version(
-        "hazards", M.replace_hazards(target["hazards"], staged["stg_hazards"], parents)
-    )
-    new = store.commit(
-        {"notifications": [n_path], "countries": [c_path], "hazards": [h_path]},
-        batches=batch_ids or [],
-        base=snap,
-    )
-    after = store.counts(TARGET_TABLES, new)
+    paths = {
+        "notifications": [
+            store.write_version("notifications", M.upsert_notifications(target["notifications"], latest))
+        ]
+    }
+    parents = store.spark.read.parquet(paths["notifications"][0]).select("reference")
+    if "countries" in tables:
+        paths["countries"] = [
+            store.write_version(
+                "countries", M.replace_countries(target["countries"], staged["stg_countries"], parents)
+            )
+        ]
+    if "hazards" in tables:
+        paths["hazards"] = [
+            store.write_version(
+                "hazards", M.replace_hazards(target["hazards"], staged["stg_hazards"], parents)
+            )
+        ]
+    new = store.commit(paths, batches=batch_ids or [], base=snap)
+    after = store.counts(TARGET_TABLES, new) if count else None
     return new, before, after
 
 
