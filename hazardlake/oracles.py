@@ -9,7 +9,7 @@ comparing it with the Spark plans also checks their rewrites.
 
 Queries with no entry: those whose output is not fixed (dashboards, the
 regression report), approximate ones, ones with free-valued ids, document
-parsing (DuckDB has no XML reader) and the writing loads.
+parsing and the loads that start from documents (DuckDB has no XML reader).
 """
 
 from __future__ import annotations
@@ -56,6 +56,7 @@ ORACLES: dict[str, tuple[str, tuple[str, str] | None]] = {
     "check_target_integrity": ("operators", None),
     "staged_batch_counts": ("operators", None),
     "high_water_mark": ("operators", None),
+    "merge_staging": ("plans", STAGED),
     "listing_references": ("sources", LISTING),
     "listing_dates": ("sources", LISTING),
     "page_markers": ("operators", LISTING),
