@@ -62,15 +62,19 @@ def upsert_notifications(target: DataFrame, latest: DataFrame) -> DataFrame:
     return kept.select(*NOTIFICATION_COLUMNS).unionByName(latest.select(*NOTIFICATION_COLUMNS))
 
 
-def _new_ids(rows: DataFrame, kept: DataFrame, max_rounds: int = 16) -> DataFrame:
-    """Give ``rows`` (distinct) ids that no kept row uses and that are unique
-    among them.
+def _new_ids(rows: DataFrame, taken: DataFrame, max_rounds: int = 16) -> DataFrame:
+    """Give ``rows`` (distinct) ids that no row of ``taken`` uses and that
+    are unique among them.
+
+    ``taken`` is the whole current child table, a superset of the rows kept:
+    its ids are read straight from the scan, with no need to recompute which
+    rows stay, and avoiding a replaced row's id costs nothing.
 
     An id is the 64-bit hash of the row's JSON text (names included, so
-    nulls cannot swap places) and a salt.  Ids that clash with a kept id or
+    nulls cannot swap places) and a salt.  Ids that clash with a taken id or
     with each other are re-hashed with the next salt, and the check repeats
     until none clash, so uniqueness is exact.  Only the new rows' ids meet
-    the kept ids, in a semi join; the assigned rows are checkpointed so each
+    the taken ids, in a semi join; the assigned rows are checkpointed so each
     round reads them rather than recomputing them.  The same rows always get
     the same ids, so a replayed merge writes identical tables.
     """
@@ -78,13 +82,13 @@ def _new_ids(rows: DataFrame, kept: DataFrame, max_rounds: int = 16) -> DataFram
     assigned = rows.withColumn("_content", content).withColumn(
         "id", F.xxhash64(F.col("_content"), F.lit(0))
     ).checkpoint(eager=True)
-    kept_ids = kept.select("id")
+    taken_ids = taken.select("id")
     for salt in range(1, max_rounds + 1):
         new_ids = assigned.select("id")
         dup = new_ids.groupBy("id").count().where(F.col("count") > 1).select("id")
-        # Kept ids probe the (few) new ids, so only the new side is shuffled
-        # or broadcast, never the whole kept table.
-        clash = kept_ids.join(new_ids, "id", "left_semi")
+        # Taken ids probe the (few) new ids, so only the new side is
+        # shuffled or broadcast, never the whole child table.
+        clash = taken_ids.join(new_ids, "id", "left_semi")
         bad_ids = dup.unionByName(clash)
         if bad_ids.isEmpty():
             return assigned.drop("_content")
@@ -121,7 +125,7 @@ def replace_countries(target: DataFrame, staged: DataFrame, parents: DataFrame)
         "id", "reference", "country", "role"
     )
     fresh = _latest_batch_rows(staged, parents, ["country", "role"])
-    return kept.unionByName(_new_ids(fresh, kept).select("id", "reference", "country", "role"))
+    return kept.unionByName(_new_ids(fresh, target).select("id", "reference", "country", "role"))
 
 
 def typed_staged_hazards(staged: DataFrame) -> DataFrame:
@@ -146,7 +150,7 @@ def replace_hazards(target: DataFrame, staged: DataFrame, parents: DataFrame) ->
     fresh = _latest_batch_rows(
         typed_staged_hazards(staged), parents, [c for c in HAZARD_COLUMNS if c != "reference"]
     )
-    return kept.unionByName(_new_ids(fresh, kept).select("id", *HAZARD_COLUMNS))
+    return kept.unionByName(_new_ids(fresh, target).select("id", *HAZARD_COLUMNS))
 
 
 def invalid_staging_dates(stg_notifications: DataFrame, stg_hazards: DataFrame) -> DataFrame:

@@ -156,3 +156,17 @@ def test_integrity_violations(spark):
         ("countries", "orphan", "QQ"),
         ("countries", "bad_role", "B2"),
     }
+
+
+def test_clashing_ids_are_rehashed(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame([("A1", "x", 0), ("A1", None, 1), ("B2", "y", 2)], "reference string, country string, role int")
+    first = rows.select(F.xxhash64(F.to_json(F.struct(*rows.columns)), F.lit(0)).alias("id"))
+    # Every first-round id is already taken, so each row must be re-hashed.
+    taken = first.unionByName(spark.createDataFrame([(123,)], "id bigint"))
+    out = M._new_ids(rows, taken).collect()
+    ids = [r["id"] for r in out]
+    assert len(set(ids)) == 3
+    assert not set(ids) & {r["id"] for r in taken.collect()}
+    assert sorted((r["reference"], r["country"], r["role"]) for r in out) == sorted(tuple(r) for r in rows.collect())
