@@ -169,4 +169,4 @@ def test_clashing_ids_are_rehashed(spark):
     ids = [r["id"] for r in out]
     assert len(set(ids)) == 3
     assert not set(ids) & {r["id"] for r in taken.collect()}
-    assert sorted((r["reference"], r["country"], r["role"]) for r in out) == sorted(tuple(r) for r in rows.collect())
+    assert Counter((r["reference"], r["country"], r["role"]) for r in out) == Counter(tuple(r) for r in rows.collect())
