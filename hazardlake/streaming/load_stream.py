@@ -29,6 +29,7 @@ from hazardlake.plans.load import merge_tables, parse_batch, stage_parsed
 from hazardlake.schemas import STAGING_TABLES, TARGET_TABLES, XML_DOCUMENTS
 from hazardlake.sources.staging import read_batch
 from hazardlake.sources.store import TableStore
+from hazardlake.sources.tables import spread
 
 
 def apply_micro_batch(store: TableStore, docs: DataFrame, batch_id: int, batch_base: int = 0) -> None:
@@ -40,7 +41,7 @@ def apply_micro_batch(store: TableStore, docs: DataFrame, batch_id: int, batch_b
     snap = store.snapshot()
     if batch_id in snap.batches:
         return
-    snap = stage_parsed(store, parse_batch(docs), batch_id)
+    snap = stage_parsed(store, parse_batch(spread(docs)), batch_id)
     touched = None
     for name in STAGING_TABLES:
         refs = read_batch(store, name, [batch_id], snap).select("reference")
