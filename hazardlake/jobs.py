@@ -296,7 +296,7 @@ def _filtered(spark, folder, role="all"):
 def build_fact_table(spark, folder):
     path = scratch_location(spark, "facts")
     FT.write_fact_table(_facts(spark, folder), path)
-    return spark.read.parquet(path).select(*FT.FACT_COLUMNS)
+    return FT.read_fact_table(spark, path)
 
 
 def dashboard_update(spark, folder):

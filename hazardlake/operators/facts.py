@@ -96,6 +96,14 @@ def write_fact_table(facts: DataFrame, path: str) -> None:
     facts.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
+def read_fact_table(spark, path: str) -> DataFrame:
+    """Read a fact table written by ``write_fact_table``, columns in order.
+
+    Report filters on ``year`` then prune whole year folders.
+    """
+    return spark.read.parquet(path).select(*FACT_COLUMNS)
+
+
 def reporter_countries(notifications: DataFrame) -> DataFrame:
     """Each distinct sender text with its reporting country and use count."""
     return notifications.groupBy("notification_from").agg(
