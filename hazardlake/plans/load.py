@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from hazardlake.operators import merge as M
 from hazardlake.operators.listing import references_to_fetch
-from hazardlake.schemas import STAGING_TABLES, TARGET_TABLES
+from hazardlake.schemas import STAGING_TABLES, TABLE_SCHEMAS, TARGET_TABLES
 from hazardlake.sources import documents as D
-from hazardlake.schemas import TABLE_SCHEMAS
 from hazardlake.sources.staging import quarantine, read_batch, write_batch
 from hazardlake.sources.store import Snapshot, TableStore
 
