@@ -31,6 +31,15 @@ from hazardlake.schemas import YOUTH_SMOKING
 
 BINS = 30
 
+# Collation for matching country names across tables when ``lenient_names``
+# is set: case-insensitive, trailing spaces ignored.
+LENIENT_COLLATION = "UTF8_LCASE_RTRIM"
+
+
+def name_key(col, lenient: bool = False):
+    """Join key for a country name: exact text, or its lenient collation."""
+    return F.collate(col, LENIENT_COLLATION) if lenient else col
+
 
 def gdp_values(gdp: DataFrame) -> DataFrame:
     """GDP with integer year and numeric value; null where not a number."""
@@ -50,7 +59,9 @@ def notification_years(notifications: DataFrame) -> DataFrame:
     ).where(F.col("country").isNotNull() & F.col("year").isNotNull())
 
 
-def notifications_per_country_year(notifications: DataFrame, unique_references: bool = True) -> DataFrame:
+def notifications_per_country_year(
+    notifications: DataFrame, unique_references: bool = True, lenient_names: bool = False
+) -> DataFrame:
     """Distinct references per (country, year).
 
     ``reference`` is the notifications table's key, so by default the rows
@@ -59,26 +70,36 @@ def notifications_per_country_year(notifications: DataFrame, unique_references:
     which a reference can repeat (such as staged versions); that counts
     distinct values, shuffling the (country, year, reference) keys.
     """
-    ny = notification_years(notifications)
+    ny = notification_years(notifications).withColumn("country", name_key(F.col("country"), lenient_names))
     n = F.count("reference") if unique_references else F.count_distinct("reference")
-    return ny.groupBy("country", "year").agg(n.alias("n"))
+    return ny.groupBy("country", "year").agg(n.alias("n")).withColumnRenamed("country", "key")
 
 
-def _gdp_keys(gdp: DataFrame) -> DataFrame:
-    return gdp_values(gdp).where(F.col("country").isNotNull() & F.col("year").isNotNull())
+def _gdp_keys(gdp: DataFrame, lenient_names: bool = False) -> DataFrame:
+    """GDP rows with both keys, plus the country's join ``key``."""
+    return (
+        gdp_values(gdp)
+        .where(F.col("country").isNotNull() & F.col("year").isNotNull())
+        .withColumn("key", name_key(F.col("country"), lenient_names))
+    )
 
 
-def notifications_vs_gdp(notifications: DataFrame, gdp: DataFrame, unique_references: bool = True) -> DataFrame:
-    """Distinct notifications per (country, value, year) of matched GDP rows."""
-    counts = notifications_per_country_year(notifications, unique_references)
-    g = _gdp_keys(gdp).distinct()
-    return g.join(counts, ["country", "year"]).select(
+def notifications_vs_gdp(
+    notifications: DataFrame, gdp: DataFrame, unique_references: bool = True, lenient_names: bool = False
+) -> DataFrame:
+    """Distinct notifications per (country, value, year) of matched GDP rows.
+
+    Names match exactly unless ``lenient_names``; the GDP spelling is shown.
+    """
+    counts = notifications_per_country_year(notifications, unique_references, lenient_names)
+    g = _gdp_keys(gdp, lenient_names).distinct()
+    return g.join(counts, ["key", "year"]).select(
         "country", "value", "year", F.col("n").cast("bigint").alias("num_instances")
     )
 
 
 def approx_notifications_per_country_year(
-    notifications: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+    notifications: DataFrame, rsd: float = 0.01, exact_below: int = 1000, lenient_names: bool = False
 ) -> DataFrame:
     """Distinct references per (country, year): exact for small groups, a
     HyperLogLog++ sketch for large ones.
@@ -92,7 +113,7 @@ def approx_notifications_per_country_year(
     task.  Group sizes come from one small aggregate (a row per country and
     year) joined back to the rows.
     """
-    ny = notification_years(notifications)
+    ny = notification_years(notifications).withColumn("country", name_key(F.col("country"), lenient_names))
     sizes = ny.groupBy("country", "year").agg(F.count(F.lit(1)).alias("rows"))
     tagged = ny.join(sizes, ["country", "year"])
     small = (
@@ -105,25 +126,31 @@ def approx_notifications_per_country_year(
         .groupBy("country", "year")
         .agg(F.approx_count_distinct("reference", rsd=rsd).cast("double").alias("n"))
     )
-    return small.unionByName(large)
+    return small.unionByName(large).withColumnRenamed("country", "key")
 
 
 def approx_notifications_vs_gdp(
-    notifications: DataFrame, gdp: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+    notifications: DataFrame,
+    gdp: DataFrame,
+    rsd: float = 0.01,
+    exact_below: int = 1000,
+    lenient_names: bool = False,
 ) -> DataFrame:
     """As ``notifications_vs_gdp`` with an approximate distinct count."""
-    counts = approx_notifications_per_country_year(notifications, rsd, exact_below)
-    g = _gdp_keys(gdp).distinct()
-    return g.join(counts, ["country", "year"]).select(
+    counts = approx_notifications_per_country_year(notifications, rsd, exact_below, lenient_names)
+    g = _gdp_keys(gdp, lenient_names).distinct()
+    return g.join(counts, ["key", "year"]).select(
         "country", "value", "year", F.col("n").alias("approx_instances")
     )
 
 
-def tobacco_per_country_year(indicators: DataFrame, indicator: str | None = YOUTH_SMOKING) -> DataFrame:
-    """Per (country, year): sum and non-null count of values, and row count."""
+def tobacco_per_country_year(
+    indicators: DataFrame, indicator: str | None = YOUTH_SMOKING, lenient_names: bool = False
+) -> DataFrame:
+    """Per (country key, year): sum and non-null count of values, row count."""
     rows = indicators if indicator is None else indicators.where(F.col("indicator") == indicator)
     return rows.where(F.col("country").isNotNull() & F.col("year").isNotNull()).groupBy(
-        "country", "year"
+        name_key(F.col("country"), lenient_names).alias("key"), "year"
     ).agg(
         F.sum("data_value").alias("s"),
         F.count("data_value").alias("c"),
@@ -131,15 +158,15 @@ def tobacco_per_country_year(indicators: DataFrame, indicator: str | None = YOUT
     )
 
 
-def smoking_vs_gdp(indicators: DataFrame, gdp: DataFrame) -> DataFrame:
+def smoking_vs_gdp(indicators: DataFrame, gdp: DataFrame, lenient_names: bool = False) -> DataFrame:
     """Mean youth cigarette-smoking rate per (year, country, GDP value).
 
     Repeated GDP rows multiply every pair of a group alike, so distinct GDP
     rows give the same mean.
     """
-    tob = tobacco_per_country_year(indicators)
-    g = _gdp_keys(gdp).distinct()
-    return g.join(tob, ["country", "year"]).select(
+    tob = tobacco_per_country_year(indicators, lenient_names=lenient_names)
+    g = _gdp_keys(gdp, lenient_names).distinct()
+    return g.join(tob, ["key", "year"]).select(
         "year", "country", "value", F.try_divide(F.col("s"), F.col("c")).alias("perc_smoke")
     )
 
@@ -150,19 +177,20 @@ def country_profile(
     indicators: DataFrame,
     indicator: str | None = None,
     unique_references: bool = True,
+    lenient_names: bool = False,
 ) -> DataFrame:
     """Per (country, GDP value) over the three-way match: distinct
     notifications and mean indicator value.  ``indicator=None`` keeps every
     indicator and stratum; pass the youth-smoking text for that variant."""
-    counts = notifications_per_country_year(notifications, unique_references)
-    tob = tobacco_per_country_year(indicators, indicator)
+    counts = notifications_per_country_year(notifications, unique_references, lenient_names)
+    tob = tobacco_per_country_year(indicators, indicator, lenient_names)
     g = (
-        _gdp_keys(gdp)
-        .groupBy("country", "year", "value")
+        _gdp_keys(gdp, lenient_names)
+        .groupBy("key", "country", "year", "value")
         .agg(F.count(F.lit(1)).alias("g"))
     )
-    cy = counts.join(tob, ["country", "year"])
-    joined = cy.join(g, ["country", "year"])
+    cy = counts.join(tob, ["key", "year"])
+    joined = cy.join(g, ["key", "year"])
     weight = F.col("n") * F.col("g")
     return joined.groupBy("country", "value").agg(
         F.sum("n").cast("bigint").alias("num_instances"),

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazardlake import jobs
 from hazardlake.operators import indicators as I
@@ -111,3 +112,29 @@ def test_repeated_references_counted_once(spark, small):
     once = {tuple(r[:3]): r[3] for r in I.notifications_vs_gdp(n, g).collect()}
     twice = {tuple(r[:3]): r[3] for r in I.notifications_vs_gdp(n.unionByName(n), g, unique_references=False).collect()}
     assert once == twice
+
+
+def test_lenient_names_match_case_and_trailing_spaces(spark, small):
+    from hazardlake.sources.tables import read_table
+
+    tob = read_table(spark, small, "tobacco_indicators")
+    gdp = read_table(spark, small, "gdp")
+    gdp_rows = [r.asDict() for r in I.gdp_values(gdp).collect()]
+    key = lambda name: name.rstrip(" ").lower()
+    sums = {}
+    for t in tob.where(F.col("indicator") == "Percentage of youth who currently smoke cigarettes").collect():
+        if t["country"] is None or t["year"] is None:
+            continue
+        pairs = {(g["country"], g["value"]) for g in gdp_rows if g["country"] is not None and g["year"] == t["year"] and key(g["country"]) == key(t["country"])}
+        for country, value in pairs:
+            acc = sums.setdefault((t["year"], country, value), [0.0, 0])
+            if t["data_value"] is not None:
+                acc[0] += t["data_value"]
+                acc[1] += 1
+    expected = {k: (v[0] / v[1] if v[1] else None) for k, v in sums.items()}
+    got = {(r["year"], r["country"], r["value"]): r["perc_smoke"] for r in I.smoking_vs_gdp(tob, gdp, lenient_names=True).collect()}
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert (got[k] is None and v is None) or got[k] == pytest.approx(v, rel=1e-12)
+    exact = I.smoking_vs_gdp(tob, gdp).count()
+    assert len(got) > exact, "the tables spell some countries differently"
