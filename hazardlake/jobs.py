@@ -26,6 +26,7 @@ from hazardlake.schemas import STAGING_TABLES, TARGET_TABLES, YOUTH_SMOKING
 from hazardlake.session import scratch_location
 from hazardlake.sources import documents as D
 from hazardlake.sources import listing as SL
+from hazardlake.sources import staging as ST
 from hazardlake.sources.store import TableStore
 from hazardlake.sources.tables import read_table, spread, table_path
 from hazardlake.streaming import load_stream as LS
@@ -70,6 +71,10 @@ def smoking_vs_gdp(spark, folder):
     return I.smoking_vs_gdp(_t(spark, folder, "tobacco_indicators"), _t(spark, folder, "gdp"))
 
 
+def smoking_vs_gdp_lenient(spark, folder):
+    return I.smoking_vs_gdp(_t(spark, folder, "tobacco_indicators"), _t(spark, folder, "gdp"), lenient_names=True)
+
+
 def _profile(spark, folder, indicator=None):
     return I.country_profile(
         _t(spark, folder, "notifications"),
@@ -241,6 +246,10 @@ def check_target_integrity(spark, folder):
     )
 
 
+def staging_refusals(spark, folder):
+    return ST.staging_refusals({n: _t(spark, folder, n) for n in STAGING_TABLES})
+
+
 def staged_batch_counts(spark, folder):
     return M.staged_batch_counts(*[_t(spark, folder, n) for n in STAGING_TABLES])
 

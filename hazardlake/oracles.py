@@ -57,6 +57,7 @@ ORACLES: dict[str, tuple[str, tuple[str, str] | None]] = {
     "staged_batch_counts": ("operators", None),
     "high_water_mark": ("operators", None),
     "merge_staging": ("plans", STAGED),
+    "staging_refusals": ("sources", None),
     "listing_references": ("sources", LISTING),
     "listing_dates": ("sources", LISTING),
     "page_markers": ("operators", LISTING),
