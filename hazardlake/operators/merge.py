@@ -117,15 +117,23 @@ def _latest_batch_rows(staged: DataFrame, parents: DataFrame, columns: list[str]
     )
 
 
-def replace_countries(target: DataFrame, staged: DataFrame, parents: DataFrame) -> DataFrame:
-    """New countries table: unstaged references' rows plus latest staged rows."""
+def replace_countries(
+    target: DataFrame, staged: DataFrame, parents: DataFrame, taken: DataFrame | None = None
+) -> DataFrame:
+    """New countries table: unstaged references' rows plus latest staged rows.
+
+    ``taken`` holds every id in use when ``target`` is only part of the
+    table (the years a merge rewrites); new ids avoid all of them.
+    """
     staged = staged.select("reference", "country", F.col("role").cast("int"), "batch_id")
     staged_refs = staged.select("reference").distinct()
     kept = target.join(staged_refs, "reference", "left_anti").select(
         "id", "reference", "country", "role"
     )
     fresh = _latest_batch_rows(staged, parents, ["country", "role"])
-    return kept.unionByName(_new_ids(fresh, target).select("id", "reference", "country", "role"))
+    return kept.unionByName(
+        _new_ids(fresh, target if taken is None else taken).select("id", "reference", "country", "role")
+    )
 
 
 def typed_staged_hazards(staged: DataFrame) -> DataFrame:
@@ -139,7 +147,9 @@ def typed_staged_hazards(staged: DataFrame) -> DataFrame:
     ).where(~F.col("_refused")).drop("_refused")
 
 
-def replace_hazards(target: DataFrame, staged: DataFrame, parents: DataFrame) -> DataFrame:
+def replace_hazards(
+    target: DataFrame, staged: DataFrame, parents: DataFrame, taken: DataFrame | None = None
+) -> DataFrame:
     """New hazards table: unstaged references' rows plus latest staged rows.
 
     Target rows are kept only for references with no staged hazard row at
@@ -150,7 +160,7 @@ def replace_hazards(target: DataFrame, staged: DataFrame, parents: DataFrame) ->
     fresh = _latest_batch_rows(
         typed_staged_hazards(staged), parents, [c for c in HAZARD_COLUMNS if c != "reference"]
     )
-    return kept.unionByName(_new_ids(fresh, target).select("id", *HAZARD_COLUMNS))
+    return kept.unionByName(_new_ids(fresh, target if taken is None else taken).select("id", *HAZARD_COLUMNS))
 
 
 def invalid_staging_dates(stg_notifications: DataFrame, stg_hazards: DataFrame) -> DataFrame:

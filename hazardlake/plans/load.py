@@ -19,7 +19,7 @@ from hazardlake.operators.listing import references_to_fetch
 from hazardlake.schemas import STAGING_TABLES, TABLE_SCHEMAS, TARGET_TABLES
 from hazardlake.sources import documents as D
 from hazardlake.sources.staging import quarantine, read_batch, write_batch
-from hazardlake.sources.store import Snapshot, TableStore
+from hazardlake.sources.store import Snapshot, TableStore, folder_year, ref_year
 
 STAGING_OF = {
     "notifications": "stg_notifications",
@@ -74,6 +74,11 @@ def merge_tables(
 ) -> tuple[Snapshot, dict[str, int] | None, dict[str, int] | None]:
     """Merge staged frames into new target versions and publish them.
 
+    Tables are stored per reference year.  Only the years of the staged
+    references are read and rewritten; the other years' folders carry over
+    into the new version unchanged (a table stored whole, such as one
+    registered from outside, is rewritten once, split by year).
+
     Returns the new snapshot and the target counts before and after (None
     without ``count``).  ``tables`` picks the children to replace besides the
     notifications, which are always merged since they are the children's
@@ -85,31 +90,46 @@ def merge_tables(
         before = before or store.counts(TARGET_TABLES, snap)
     if batch_ids and set(batch_ids) <= set(snap.batches):
         return snap, before, before
-    target = {name: store.read(name, snap) for name in TARGET_TABLES}
+    touched = _touched_years(staged)
+    current = {name: snap.tables.get(name, []) for name in TARGET_TABLES}
+    keep, part = {}, {}
+    for name, folders in current.items():
+        yearly = all(folder_year(p) is not None for p in folders)
+        keep[name] = [p for p in folders if yearly and folder_year(p) not in touched]
+        part[name] = store.read_paths(name, [p for p in folders if not yearly or folder_year(p) in touched])
     latest = M.latest_staged_notifications(staged["stg_notifications"])
     paths = {
-        "notifications": [
-            store.write_version("notifications", M.upsert_notifications(target["notifications"], latest))
-        ]
+        "notifications": keep["notifications"]
+        + store.write_years("notifications", M.upsert_notifications(part["notifications"], latest))
     }
-    parents = store.spark.read.parquet(paths["notifications"][0]).select("reference")
+    parents = store.read_paths("notifications", paths["notifications"]).select("reference")
     if "countries" in tables:
-        paths["countries"] = [
-            store.write_version(
-                "countries", M.replace_countries(target["countries"], staged["stg_countries"], parents)
-            )
-        ]
+        taken = store.read_paths("countries", current["countries"])
+        paths["countries"] = keep["countries"] + store.write_years(
+            "countries", M.replace_countries(part["countries"], staged["stg_countries"], parents, taken)
+        )
     if "hazards" in tables:
-        paths["hazards"] = [
-            store.write_version(
-                "hazards", M.replace_hazards(target["hazards"], staged["stg_hazards"], parents)
-            )
-        ]
+        taken = store.read_paths("hazards", current["hazards"])
+        paths["hazards"] = keep["hazards"] + store.write_years(
+            "hazards", M.replace_hazards(part["hazards"], staged["stg_hazards"], parents, taken)
+        )
     new = store.commit(paths, batches=batch_ids or [], base=snap)
     after = store.counts(TARGET_TABLES, new) if count else None
     return new, before, after
 
 
+def _touched_years(staged: dict[str, DataFrame]) -> set[int]:
+    """Reference years of every staged row: the only years a merge rewrites.
+
+    One small aggregate (a row per year) brought to the driver.
+    """
+    refs = None
+    for name in STAGING_TABLES:
+        part = staged[name].select("reference")
+        refs = part if refs is None else refs.unionByName(part)
+    return {r[0] for r in refs.select(ref_year(F.col("reference"))).distinct().collect()}
+
+
 def _count_rows(spark: SparkSession, staged_counts: dict[str, int], before: dict, after: dict) -> DataFrame:
     rows = [
         (name, staged_counts[name], before[name], after[name], after[name] - before[name])
