@@ -37,3 +37,14 @@ def test_plan_has_no_python_or_cartesian(spark, small, name):
 def test_scan_reads_only_used_columns(spark, small):
     text = plan_text(jobs.high_water_mark(spark, small))
     assert "ReadSchema: struct<notification_date:date>" in text, text
+
+
+def test_written_facts_prune_years(spark, small, tmp_path):
+    from hazardlake.operators import facts as FT
+    from hazardlake.operators import reports as R
+
+    path = str(tmp_path / "facts")
+    FT.write_fact_table(jobs._facts(spark, small), path)
+    filtered = R.filter_facts(FT.read_fact_table(spark, path), R.FactFilter(lo=2015, hi=2020))
+    text = plan_text(R.country_totals(filtered))
+    assert "PartitionFilters: [isnotnull(year" in text and "(year" in text, text
