@@ -11,8 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.llm import bpe, contamination as shared, language, simhash, toxicity
+from hazardlake.llm import (
+    bpe,
+    contamination as shared,
+    html_text,
+    language,
+    licences,
+    line_quality,
+    quality,
+    simhash,
+    toxicity,
+    warc,
+)
 from hazardlake.llm.columns import held_out
+from hazardlake.session import scratch_location
 from hazardlake.sources.tables import read_table
 
 
@@ -28,6 +40,14 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, folder, "pages")
+    model = html_text.fit_block_model(pages)
+    found = pages.select("page_id", "url", html_text.main_text(F.col("html"), model))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; digests of ids and text show
     whether two runs or two tokenizers agree."""
@@ -94,3 +114,58 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("language.score").alias("score"),
         F.col("language.accepted").alias("accepted"),
     )
+
+
+def filter_by_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether it is worth keeping: long enough,
+    without much repetition, and with at least half of its words in lines that
+    the line model takes for content."""
+    documents = read_table(spark, folder, "documents")
+    model = line_quality.fit_line_model(documents, read_table(spark, folder, "labels"))
+    found = documents.select("doc_id", line_quality.line_quality(F.col("text"), model)).select("doc_id", "lines.*")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & (2 * F.col("content_words") >= F.col("n_words"))).alias("kept"),
+        "content_words",
+    )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states."""
+    return licences.licences(read_table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, each distinct payload once, and
+    report the records as read back."""
+    path = scratch_location(spark, "warc")
+    warc.write_archives(warc.page_records(read_table(spark, folder, "pages")), path)
+    page = lambda column: F.substring_index(column, ":", -1).cast("long")
+    return warc.read_archives(spark, path, warc.HEADERS).select(
+        page("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model that has not seen a third of the
+    labels, those marked ``held_out``."""
+    documents = read_table(spark, folder, "documents")
+    unseen = held_out("doc_id", 3, 1)
+    model = quality.fit_quality_model(
+        documents.where(~unseen), read_table(spark, folder, "labels").where(~unseen)
+    )
+    scored = documents.select(
+        "doc_id", unseen.alias("held_out"), quality.quality(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
