@@ -5,26 +5,27 @@ merged across.  Such a pair marks a certain cut: what stands before and after
 it may be encoded apart and joined again.  The cuts leave short fragments that
 recur all over a corpus, so each distinct fragment is encoded once per batch of
 texts.  The first cuts are at white space, which no token of this kind of
-vocabulary contains.
+vocabulary contains; Arrow makes them and finds the distinct words.
 """
 
 from __future__ import annotations
 
 import json
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-#: Known pieces are forgotten once there are so many, to bound memory.
-REMEMBERED = 1_000_000
-#: Characters for which Python's own case and space rules are those of the tokenizer.
-_PLAIN = regex.compile(r"[\t\n\r\x20-\x7E\xA1-\xFF]*")
+#: Known words are forgotten once there are so many, to bound memory.
+REMEMBERED = 400_000
+#: Texts of these characters only: Arrow's case and space rules for them are
+#: those of the tokenizer.
+_PLAIN = r"^[\t\n\r\x20-\x7E\x{A1}-\x{FF}]*$"
 
 
 class BoundaryTokenizer:
@@ -50,7 +51,6 @@ class BoundaryTokenizer:
         self._pieces = regex.compile(split["pattern"]["Regex"])
         self._special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self._special_split = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
-        self.tokens = {i: t for t, i in self._reference.get_vocab(with_added_tokens=True).items()}
         self._letters = _byte_letters()
         bytes_of = {chr(letter): byte for byte, letter in self._letters.items()}
         #: Whether two bytes stand side by side in any token.
@@ -61,35 +61,45 @@ class BoundaryTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        """Start without known pieces.  Piece ``i`` has the ids from
+        """Start without known words.  Word ``i`` has the ids from
         ``_starts[i]`` up to ``_starts[i + 1]`` of ``_ids``."""
         self._known: dict[str, int] = {}
         self._ids, self._starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def fragments(self, piece: str) -> list[str]:
-        """Cut a piece of text at every pair of bytes that no token contains.
-        Returns the fragments in byte letters."""
-        raw = np.frombuffer(piece.encode(), np.uint8)
-        cuts = (np.flatnonzero(~self._joined[raw[:-1], raw[1:]]) + 1).tolist()
-        letters = piece.encode().decode("latin-1").translate(self._letters)
-        return [letters[a:b] for a, b in zip([0, *cuts], [*cuts, len(letters)])]
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode pieces not met before."""
-        # All pieces side by side show which of them have a certain cut.
-        block = " ".join(new).encode()
-        raw = np.frombuffer(block, np.uint8)
-        gaps = np.flatnonzero(raw == 32)
-        cuts = ~self._joined[raw[:-1], raw[1:]] & (raw[:-1] != 32) & (raw[1:] != 32)
-        cut = np.unique(np.searchsorted(gaps, np.flatnonzero(cuts))).tolist()
-        letters = block.decode("latin-1").translate(self._letters | {32: 32}).split(" ")
-        before: dict[int, list[str]] = {}
-        for place in cut:
-            *before[place], letters[place] = self.fragments(new[place])
+    def fragments(self, pieces: list[str]) -> list[list[str]]:
+        """Cut pieces of text at every pair of bytes that no token contains.
+        Returns each piece's fragments in byte letters."""
+        raw = np.frombuffer(" ".join(pieces).encode(), np.uint8)
+        spaces = raw == 32
+        certain = ~self._joined[raw[:-1], raw[1:]] & ~spaces[:-1] & ~spaces[1:]
+        marked = np.insert(raw, np.flatnonzero(certain) + 1, 10).tobytes().decode("latin-1")
+        return [p.split("\n") for p in marked.translate(self._letters | {10: 10, 32: 32}).split(" ")]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words not met before, each of their distinct pieces once."""
+        find = self._pieces.findall
+        found = [[w] if w.isascii() and w.isalpha() else find(w) for w in words]
+        pieces = {p: i for i, p in enumerate(dict.fromkeys(p for own in found for p in own))}
+        ids, ends = self._encode_pieces(list(pieces))
+        starts = np.concatenate([[0], ends])
+        places = np.array([pieces[p] for own in found for p in own], np.int64)
+        flat, sizes = _gathered(ids, starts, places)
+        bounds = np.cumsum([0, *map(len, found)])
+        ends = np.concatenate([[0], np.cumsum(sizes)])[bounds]
+        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
+        self._starts = np.concatenate([self._starts, len(self._ids) + ends[1:]])
+        self._ids = np.concatenate([self._ids, flat])
+
+    def _encode_pieces(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct pieces, and where those of each piece end."""
+        if not new:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        cut = self.fragments(new)
         # The last fragments go through the model in one call; its result falls
         # apart again after each token that ends a piece.
-        flat = np.array(self._last.encode(" ".join(letters)).ids, np.int32)
+        flat = np.array(self._last.encode(" ".join([own[-1] for own in cut])).ids, np.int32)
         ends = np.flatnonzero(self._ends_piece[flat]) + 1
+        before = {place: own[:-1] for place, own in enumerate(cut) if len(own) > 1}
         if before:
             distinct = list({f for fragments in before.values() for f in fragments})
             known = {f: e.ids for f, e in zip(distinct, self._inner.encode_batch(distinct))}
@@ -101,54 +111,57 @@ class BoundaryTokenizer:
             longer = np.zeros(len(new), np.int64)
             longer[places] = counts
             ends = ends + np.cumsum(longer)
-        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-        self._starts = np.concatenate([self._starts, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, flat])
-
-    def _split(self, text: str) -> list[str]:
-        """The pieces of a text that are encoded apart, in normal form."""
-        if _PLAIN.fullmatch(text):
-            return self._pieces.findall(text.lower())
-        return self._pieces.findall(self._reference.normalizer.normalize_str(text))
-
-    def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        split = []
-        for text in texts:
-            parts = self._special_split.split(text) if "<|" in text else [text]
-            # A special token stands as a number among the pieces.
-            split.append(
-                [x for p in parts for x in ((self._special[p],) if p in self._special else self._split(p))]
-                if len(parts) > 1
-                else self._split(text)
-            )
-        distinct = {*chain.from_iterable(split)}
-        new = distinct - self._known.keys()
+        return flat, ends
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text; a null counts as empty."""
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        special = pc.match_substring_regex(texts, "|".join(map(regex.escape, self._special))).to_numpy(False)
+        if not special.any():
+            return self._encode_ordinary(texts)
+        parts: list[str] = []
+        counts = []
+        for text, marked in zip(texts.to_pylist(), special):
+            own = self._special_split.split(text) if marked else [text]
+            parts += own
+            counts.append(len(own))
+        ordinary = self._encode_ordinary(pa.array(["" if p in self._special else p for p in parts], pa.string()))
+        ids = [
+            np.array([self._special[p]], np.int32) if p in self._special else i.values.to_numpy()
+            for p, i in zip(parts, ordinary)
+        ]
+        sizes = np.cumsum([0, *map(len, ids)])[np.cumsum([0, *counts])]
+        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate(ids)))
+
+    def _encode_ordinary(self, texts: pa.Array) -> pa.ListArray:
+        plain = pc.match_substring_regex(texts, _PLAIN)
+        normal = pc.utf8_lower(texts)
+        if not pc.all(plain).as_py():
+            normalize = self._reference.normalizer.normalize_str
+            others = pa.array([normalize(t) for t in texts.filter(pc.invert(plain)).to_pylist()], pa.string())
+            normal = pc.replace_with_mask(normal, pc.invert(plain), others)
+        words = pc.ascii_split_whitespace(normal)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self._known]
         if len(self._known) + len(new) > REMEMBERED:
             self._forget()
             new = distinct
-        words = [p for p in new if isinstance(p, str)]
-        if words:
-            self._learn(words)
-        for number in new - {*words}:
-            self._known[number] = len(self._known)
-            self._ids = np.append(self._ids, np.int32(number))
-            self._starts = np.append(self._starts, len(self._ids))
-        known = self._known.__getitem__
-        return [self._gather(np.fromiter(map(known, pieces), np.int64, len(pieces))) for pieces in split]
-
-    def _gather(self, places: np.ndarray) -> np.ndarray:
-        """The ids of known pieces, one after the other."""
-        starts = self._starts[places]
-        counts = self._starts[places + 1] - starts
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        return self._ids[np.arange(total) + np.repeat(starts - ends + counts, counts)]
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens as text, special tokens included.  A vocabulary file
-        without a decoder writes tokens with a space between."""
-        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
+        if new:
+            self._learn(new)
+        places = np.fromiter(map(self._known.__getitem__, distinct), np.int64, len(distinct))
+        ids, sizes = _gathered(self._ids, self._starts, places[coded.indices.to_numpy()])
+        ends = np.concatenate([[0], np.cumsum(sizes)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+
+
+def _gathered(ids: np.ndarray, starts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` at ``places`` one after the other, and their sizes."""
+    begins = starts[places]
+    sizes = starts[places + 1] - begins
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    return ids[np.arange(total) + np.repeat(begins - ends + sizes, sizes)], sizes
 
 
 def _byte_letters() -> dict[int, int]:
@@ -165,6 +178,30 @@ def _tokenizer(spec: str) -> BoundaryTokenizer:
     return BoundaryTokenizer(spec)
 
 
+@lru_cache(maxsize=2)
+def token_texts(spec: str) -> pa.Array:
+    """The text of each token by id, special tokens included."""
+    parsed = json.loads(spec)
+    tokens = parsed["model"]["vocab"] | {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    texts = [None] * (max(tokens.values()) + 1)
+    for text, i in tokens.items():
+        texts[i] = text
+    return pa.array(texts, pa.string())
+
+
+def decode_ids(ids: pa.ListArray, spec: str) -> pa.Array:
+    """Text of each row of ids.  A vocabulary file without a decoder writes
+    tokens with a space between."""
+    tokens = token_texts(spec).take(ids.flatten())
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    joined = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), tokens)
+    return pc.if_else(ids.is_valid(), pc.binary_join(joined, " "), None)
+
+
+#: Texts or rows of ids that are worked on at once.
+_ROWS = 512
+
+
 def encode(text: Column, spec: str) -> Column:
     """Token ids of a text column, as array<int>.  Null texts count as empty
     and have no tokens.  ``spec`` is the text of the vocabulary file, so that
@@ -173,12 +210,8 @@ def encode(text: Column, spec: str) -> Column:
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(spec)
-        ids: list[np.ndarray] = []
-        for start in range(0, len(texts), 512):
-            ids += tokenizer.encode_batch([t or "" for t in texts[start : start + 512].to_pylist()])
-        ends = np.cumsum([0, *map(len, ids)])
-        values = np.concatenate([np.zeros(0, np.int32), *ids])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+        parts = [tokenizer.encode(texts[i : i + _ROWS]) for i in range(0, len(texts), _ROWS)]
+        return pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
 
     return to_ids(text)
 
@@ -188,10 +221,7 @@ def decode(ids: Column, spec: str) -> Column:
 
     @F.arrow_udf("string")
     def to_text(rows: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(spec)
-        return pa.array(
-            (None if not r.is_valid else tokenizer.decode(r.values.to_numpy(zero_copy_only=False)) for r in rows),
-            pa.string(),
-        )
+        parts = [decode_ids(rows[i : i + _ROWS], spec) for i in range(0, len(rows), _ROWS)]
+        return pa.concat_arrays(parts or [pa.array([], pa.string())])
 
     return to_text(ids)
