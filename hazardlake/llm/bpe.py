@@ -77,8 +77,7 @@ class BoundaryTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Encode words not met before, each of their distinct pieces once."""
-        find = self._pieces.findall
-        found = [[w] if w.isascii() and w.isalpha() else find(w) for w in words]
+        found = [[w] if w.isascii() and w.isalpha() else self._split(w) for w in words]
         pieces = {p: i for i, p in enumerate(dict.fromkeys(p for own in found for p in own))}
         ids, ends = self._encode_pieces(list(pieces))
         starts = np.concatenate([[0], ends])
@@ -90,6 +89,14 @@ class BoundaryTokenizer:
         self._starts = np.concatenate([self._starts, len(self._ids) + ends[1:]])
         self._ids = np.concatenate([self._ids, flat])
 
+    def _split(self, word: str) -> list[str]:
+        """The pieces of a word that are encoded apart.  What counts as a letter
+        may differ between Unicode versions, so the tokenizer itself splits
+        words with characters beyond Latin-1."""
+        if max(word, default="") <= "\xff":
+            return self._pieces.findall(word)
+        return [word[a:b] for _, (a, b) in self._reference.pre_tokenizer.pre_tokenize_str(word)]
+
     def _encode_pieces(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct pieces, and where those of each piece end."""
         if not new:

@@ -60,10 +60,9 @@ class LanguageModel:
 
     def vectors(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Unit TF-IDF vectors, and the length band of each text."""
-        counts = np.empty((len(texts), WIDTH), np.float32)
-        for row, text in enumerate(texts):
-            counts[row] = ngram_counts(text)
-        return _weighted(counts, self.idf), _bands(counts)
+        counts = _count_rows(texts)
+        bands = _bands(counts)
+        return _weighted(counts, self.idf), bands
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text: the place of its language, the cosine, and whether it
@@ -84,9 +83,21 @@ def _bands(counts: np.ndarray) -> np.ndarray:
     return np.log2(1 + counts.sum(axis=1)).astype(np.int64).clip(0, 31)
 
 
+def _count_rows(texts: list[str]) -> np.ndarray:
+    counts = np.empty((len(texts), WIDTH), np.float32)
+    for row, text in enumerate(texts):
+        counts[row] = ngram_counts(text)
+    return counts
+
+
 def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weighted = np.sqrt(counts) * idf
-    return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
+    """Turn counts into unit vectors, in place."""
+    np.sqrt(counts, out=counts)
+    counts *= idf
+    for start in range(0, len(counts), 512):
+        part = counts[start : start + 512]
+        part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
+    return counts
 
 
 def _cluster(vectors: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
@@ -111,9 +122,10 @@ def fit_centroids(
     """
     rng = np.random.default_rng(11)
     names = tuple(sorted(set(langs)))
-    counts = np.array([ngram_counts(t) for t in texts], np.float32).reshape(-1, WIDTH)
+    counts = _count_rows(texts)
     idf = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors, bands = _weighted(counts, idf), _bands(counts)
+    bands = _bands(counts)
+    vectors = _weighted(counts, idf)
     labels = np.array([names.index(x) for x in langs], np.int64)
     parts = [_cluster(vectors[labels == i], clusters, rng) for i in range(len(names))]
     centroids = np.concatenate([*parts, np.zeros((0, WIDTH), np.float32)]).astype(np.float32)
@@ -135,7 +147,7 @@ def fit_language_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    per_language: int = 1500,
+    per_language: int = 1000,
     longest: int = 50_000,
 ) -> LanguageModel:
     """Fit a model on a bounded sample of documents with known languages.

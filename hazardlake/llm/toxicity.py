@@ -192,12 +192,16 @@ def fit_texts(texts: list[str], toxic: list[int], langs: list[str | None], epoch
     either label shares the common one."""
     rng = np.random.default_rng(5)
     labels = np.array(toxic, np.int64)
-    words = [np.array([_word_rows(w) for w in text_words(t)], np.int64).reshape(-1, 3) for t in texts]
+    words = [np.array([_word_rows(w) for w in text_words(t)], np.int32).reshape(-1, 3) for t in texts]
     held = rng.random(len(texts)) < 0.25
     if not 0 < labels[~held].sum() < (~held).sum():
         held[:] = False
     model = _start([w for w, h in zip(words, held) if not h], labels[~held] if len(labels) else np.zeros(1), rng)
-    known = [(t, x) for t, x in zip(texts, langs) if x]
+    # A few hundred texts of each language are enough to tell them apart.
+    known = [
+        (t, x) for lang in sorted({x for x in langs if x})
+        for t, x in [(t, x) for t, x in zip(texts, langs) if x == lang][:400]
+    ]
     model.languages = fit_centroids([t for t, _ in known], [x for _, x in known], clusters=3)
     model.offsets = np.zeros(len(model.languages.languages) + 1)
     if not 0 < labels.sum() < len(labels):
