@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.llm import bpe, contamination, language, simhash, toxicity
+from hazardlake.llm.columns import hand_out_texts
 from hazardlake.llm.jobs import vocabulary
 from hazardlake.session import scratch_location
 from hazardlake.sources.tables import read_table
@@ -22,6 +23,7 @@ from hazardlake.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those unlike every language that
     the documents themselves name."""
+    hand_out_texts(spark)
     model = language.fit_language_model(docs)
     found = docs.withColumn("_language", language.identify_language(F.col("text"), model))
     return found.where("_language.accepted").select(docs.columns)
@@ -29,6 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model fitted on the labelled ones calls toxic."""
+    hand_out_texts(spark)
     model = toxicity.fit_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     scored = docs.withColumn("_toxicity", toxicity.toxicity(F.col("text"), model))
     return scored.where("_toxicity < 0.5").select(docs.columns)
@@ -36,6 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
+    hand_out_texts(spark)
     groups = simhash.near_duplicates(docs, words=3, radius=2)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
@@ -48,6 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
+    hand_out_texts(spark)
     encoded = docs.select("doc_id", bpe.encode(F.col("text"), vocabulary()).alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids"))
 

@@ -5,13 +5,23 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Hash values are compared with fractions of this many steps.
 SAMPLE_STEPS = 1 << 20
 
 
+#: Texts that a Python worker gets at once.
+TEXTS_PER_BATCH = 500
+
+
+def hand_out_texts(spark: SparkSession) -> None:
+    """Make the session give Python workers whole texts in small batches, since
+    texts are long and every worker holds a batch in memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+
+
 def bounded_sample(
     rows: DataFrame, key: str, size: int, by: Sequence[str] = (), seed: int = 7
 ) -> DataFrame:

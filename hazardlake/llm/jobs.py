@@ -23,7 +23,7 @@ from hazardlake.llm import (
     toxicity,
     warc,
 )
-from hazardlake.llm.columns import held_out
+from hazardlake.llm.columns import hand_out_texts, held_out
 from hazardlake.session import scratch_location
 from hazardlake.sources.tables import read_table
 
@@ -36,13 +36,19 @@ def vocabulary(folder: str | None = None) -> str:
         return file.read()
 
 
+def _texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table of long texts, to be handed to Python workers in small batches."""
+    hand_out_texts(spark)
+    return read_table(spark, folder, name)
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
-    pages = read_table(spark, folder, "pages")
+    pages = _texts(spark, folder, "pages")
     model = html_text.fit_block_model(pages)
     found = pages.select("page_id", "url", html_text.main_text(F.col("html"), model))
     return found.withColumn("n_chars", F.length("text").cast("long"))
@@ -52,7 +58,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; digests of ids and text show
     whether two runs or two tokenizers agree."""
     spec = vocabulary()
-    ids = read_table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), spec).alias("ids"))
+    ids = _texts(spark, folder).select("doc_id", bpe.encode(F.col("text"), spec).alias("ids"))
     return ids.select("doc_id", "ids", bpe.decode(F.col("ids"), spec).alias("decoded")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -63,7 +69,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and its group of near-duplicates."""
-    found = simhash.near_duplicates(read_table(spark, folder, "documents"), words=3, radius=2)
+    found = simhash.near_duplicates(_texts(spark, folder), words=3, radius=2)
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -72,7 +78,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that has not seen a fifth of the
     labels, those marked ``held_out``."""
-    documents = read_table(spark, folder, "documents")
+    documents = _texts(spark, folder)
     unseen = held_out("doc_id", 5, 0)
     model = toxicity.fit_toxicity_model(
         documents.where(~unseen), read_table(spark, folder, "labels").where(~unseen)
@@ -87,7 +93,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark
     items, and of which items."""
     found = shared.contamination(
-        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), span=10
+        _texts(spark, folder), read_table(spark, folder, "benchmark"), span=10
     )
     return found.select(
         "doc_id",
@@ -102,7 +108,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by a model that has not seen a third of
     them, those marked ``held_out``."""
-    documents = read_table(spark, folder, "documents")
+    documents = _texts(spark, folder)
     unseen = held_out("doc_id", 3, 1)
     model = language.fit_language_model(documents.where(~unseen))
     return documents.select(
@@ -120,7 +126,7 @@ def filter_by_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document, and whether it is worth keeping: long enough,
     without much repetition, and with at least half of its words in lines that
     the line model takes for content."""
-    documents = read_table(spark, folder, "documents")
+    documents = _texts(spark, folder)
     model = line_quality.fit_line_model(documents, read_table(spark, folder, "labels"))
     found = documents.select("doc_id", line_quality.line_quality(F.col("text"), model)).select("doc_id", "lines.*")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -139,14 +145,14 @@ def filter_by_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document states."""
-    return licences.licences(read_table(spark, folder, "documents"))
+    return licences.licences(_texts(spark, folder))
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to WARC archives, each distinct payload once, and
     report the records as read back."""
     path = scratch_location(spark, "warc")
-    warc.write_archives(warc.page_records(read_table(spark, folder, "pages")), path)
+    warc.write_archives(warc.page_records(_texts(spark, folder, "pages")), path)
     page = lambda column: F.substring_index(column, ":", -1).cast("long")
     return warc.read_archives(spark, path, warc.HEADERS).select(
         page("record_id").alias("page_id"),
@@ -160,7 +166,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, by a model that has not seen a third of the
     labels, those marked ``held_out``."""
-    documents = read_table(spark, folder, "documents")
+    documents = _texts(spark, folder)
     unseen = held_out("doc_id", 3, 1)
     model = quality.fit_quality_model(
         documents.where(~unseen), read_table(spark, folder, "labels").where(~unseen)

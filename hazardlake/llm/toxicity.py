@@ -258,15 +258,15 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         values = texts.to_pylist()
         out = np.zeros(len(values))
-        for start in range(0, len(values), 1024):
-            part = values[start : start + 1024]
+        for start in range(0, len(values), 256):
+            part = values[start : start + 256]
             logits = text_logits(model, part)
             if model.languages.languages:
                 logits = logits - model.offsets[model.languages.predict([t or "" for t in part])[0]]
             else:
                 logits = logits - model.offsets[-1]
             wordless = np.array([not text_words(t) for t in part], bool)
-            out[start : start + 1024] = np.where(wordless, 0, 1 / (1 + np.exp(-np.clip(logits, -30, 30))))
+            out[start : start + 256] = np.where(wordless, 0, 1 / (1 + np.exp(-np.clip(logits, -30, 30))))
         return pa.array(out)
 
     return score(text).alias("toxicity")
