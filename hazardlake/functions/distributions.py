@@ -1,126 +1,90 @@
-"""Scalar distribution functions for regression statistics.
+"""Tail probabilities and moment tests for regression statistics.
 
-These run on the driver over a handful of aggregated numbers (never over
-rows): Student's t and F tail probabilities through the regularised
-incomplete beta function, evaluated by its continued fraction (modified
-Lentz method), and the t quantile by bisection.
+These run on a handful of aggregated numbers, never over rows.
+
+With m and n degrees of freedom, the angle whose squared tangent is m F / n has
+a density proportional to ``cos^(n-1) sin^(m-1)``.  Upper tails of F, and of t,
+for which m is 1, are therefore integrals of powers of sine and cosine over an
+angle that starts at zero.  All terms are positive, so small tails keep their
+relative accuracy.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(24)
+
+
+def _angle_share(end: float, m: float, n: float) -> float:
+    """Share of ``sin^(m-1) cos^(n-1)`` between 0 and ``end`` in that up to a
+    right angle.  Panels halve towards both ends, where the powers are steep."""
+    halves = 0.5 ** np.arange(1, 40)
+    edges = end * np.concatenate([[0.0], halves[::-1], 1 - halves[1:], [1.0]])
+    middle, half = (edges[1:] + edges[:-1]) / 2, (edges[1:] - edges[:-1]) / 2
+    angle = middle[:, None] + half[:, None] * _NODES
+    log_whole = math.lgamma(m / 2) + math.lgamma(n / 2) - math.lgamma((m + n) / 2) - math.log(2)
+    height = np.exp((m - 1) * np.log(np.sin(angle)) + (n - 1) * np.log(np.cos(angle)) - log_whole)
+    return min(1.0, float((height * _WEIGHTS).sum(axis=1) @ half))
 
-def _beta_cf(a: float, b: float, x: float, eps: float = 1e-15, max_iter: int = 10000) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
+
+def f_sf(f: float, d1: float, d2: float) -> float:
+    """P(F >= f) for the F distribution with ``d1`` and ``d2`` degrees of freedom."""
+    if math.isnan(f):
+        return math.nan
+    if f <= 0:
         return 1.0
-    log_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
+    if d1 == 2:
+        return math.exp(-d2 / 2 * math.log1p(2 * f / d2))
+    return _angle_share(math.atan2(math.sqrt(d2), math.sqrt(d1 * f)), d2, d1)
 
 
 def t_two_sided_p(t: float, df: float) -> float:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
-    if math.isnan(t):
-        return math.nan
-    if math.isinf(t):
-        return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    return math.nan if math.isnan(t) else f_sf(t * t, 1, df)
 
 
 def t_quantile(p: float, df: float) -> float:
-    """The ``p`` quantile (p in (0.5, 1)) of Student's t, by bisection."""
-    target = 2.0 * (1.0 - p)
-    lo, hi = 0.0, 1.0
-    while t_two_sided_p(hi, df) > target:
-        hi *= 2.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if t_two_sided_p(mid, df) > target:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2.0
+    """The value that Student's t stays below with probability ``p`` over 0.5.
 
-
-def f_sf(f: float, d1: float, d2: float) -> float:
-    """P(F >= f) for the F(d1, d2) distribution."""
-    if math.isnan(f):
-        return math.nan
-    if f <= 0.0:
-        return 1.0
-    if math.isinf(f):
-        return 0.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    The tail grows with the angle it spans, so the angle is found by halving."""
+    low, high = 0.0, math.pi / 2
+    while (angle := (low + high) / 2) not in (low, high):
+        if _angle_share(angle, df, 1) < 2 * (1 - p):
+            low = angle
+        else:
+            high = angle
+    return math.sqrt(df) / math.tan(high)
 
 
 def skew_z(skew: float, n: int) -> float:
-    """D'Agostino's normal transform of the sample skewness (n >= 8)."""
-    y = skew * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / (
-        (n - 2.0) * (n + 5) * (n + 7) * (n + 9)
-    )
-    w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1.0))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
+    """D'Agostino's (1970) transform of the skewness of ``n`` >= 8 normal values
+    to a standard normal one: an inverse hyperbolic sine fitted to the
+    variance and kurtosis that the skewness has in such samples."""
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    spread = 3 * (n**2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w_squared = math.sqrt(2 * spread - 2) - 1
+    scale = math.sqrt((w_squared - 1) / 2)
+    return math.asinh(scale * skew / math.sqrt(variance)) * math.sqrt(2 / math.log(w_squared))
 
 
 def kurtosis_z(kurtosis: float, n: int) -> float:
-    """Anscombe and Glynn's normal transform of the sample kurtosis (n >= 5)."""
-    mean = 3.0 * (n - 1) / (n + 1)
-    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurtosis - mean) / math.sqrt(var)
-    sqrt_beta1 = (
-        6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-        * math.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    )
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + math.sqrt(1.0 + 4.0 / sqrt_beta1 ** 2))
-    term1 = 1.0 - 2.0 / (9.0 * a)
-    denom = 1.0 + x * math.sqrt(2.0 / (a - 4.0))
-    if denom == 0:
+    """Anscombe and Glynn's (1983) transform of the kurtosis of ``n`` >= 5
+    normal values: the cube-root approximation of a chi-square distribution
+    with the skewness that the kurtosis has in such samples."""
+    expected = 3 - 6 / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    skewness = 6 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / skewness * (2 / skewness + math.hypot(1, 2 / skewness))
+    shrink = 2 / (9 * freedom)
+    stretched = 1 + (kurtosis - expected) / math.sqrt(variance) * math.sqrt(2 / (freedom - 4))
+    if stretched == 0:
         return math.nan
-    term2 = math.copysign(((1.0 - 2.0 / a) / abs(denom)) ** (1.0 / 3.0), denom)
-    return (term1 - term2) / math.sqrt(2.0 / (9.0 * a))
+    return (1 - shrink - math.cbrt((1 - 2 / freedom) / stretched)) / math.sqrt(shrink)
 
 
 def omnibus(skew: float, kurtosis: float, n: int) -> float:
-    """D'Agostino-Pearson K-squared statistic from skewness and kurtosis."""
+    """D'Agostino and Pearson's statistic: both transforms squared and summed."""
     return skew_z(skew, n) ** 2 + kurtosis_z(kurtosis, n) ** 2

@@ -3,6 +3,8 @@ whole-stage code generation."""
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,29 +23,36 @@ def strip_ws(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
+# Named character references that stand for one character.
+_NAMED = {name[:-1]: char for name, char in html5.items() if name.endswith(";") and len(char) == 1}
+
+
+def _referred(name: Column) -> Column:
+    """The character that a reference such as ``amp``, ``#47`` or ``#x2F``
+    names, or null."""
+    named = F.create_map(*(F.lit(x) for pair in _NAMED.items() for x in pair))
+    digits = F.when(name.rlike("^#[xX]"), F.substring(name, 3, 8)).when(
+        name.startswith("#"), F.conv(F.substring(name, 2, 8), 10, 16)
+    )
+    number = F.conv(digits, 16, 10).cast("int")
+    valid = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    code = F.when(valid, F.unhex(F.lpad(digits, 8, "0")))
+    return F.when(name.startswith("#"), F.decode(code, "UTF-32")).otherwise(F.try_element_at(named, name))
+
+
 def decode_entities(col: Column) -> Column:
-    """Decode the XML/HTML character entities found in fetched pages.
+    """Decode every character reference once: named, decimal or hexadecimal,
+    each ended by a semicolon.  What a reference decodes to is not read again,
+    so ``&amp;lt;`` gives ``&lt;``; an unknown reference stays as it is."""
+    parts = F.split(col, "&")
 
-    Named entities for the five XML specials, plus decimal and hex references
-    to those characters; ``&amp;`` goes last so ``&amp;lt;`` stays ``&lt;``.
-    """
-    out = col
-    for entity, char in (
-        ("&lt;", "<"),
-        ("&gt;", ">"),
-        ("&quot;", '"'),
-        ("&apos;", "'"),
-        ("&#39;", "'"),
-        ("&#x27;", "'"),
-        ("&#34;", '"'),
-        ("&#60;", "<"),
-        ("&#62;", ">"),
-        ("&#38;", "&"),
-        ("&#x26;", "&"),
-        ("&amp;", "&"),
-    ):
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    def decoded(part: Column) -> Column:
+        name = F.regexp_extract(part, r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z][a-zA-Z0-9]*);", 1)
+        rest = F.substring(part, F.length(name) + 2, F.length(part))
+        return F.coalesce(F.concat(F.when(name != "", _referred(name)), rest), F.concat(F.lit("&"), part))
+
+    tail = F.transform(F.slice(parts, F.lit(2), F.size(parts)), decoded)
+    return F.when(F.contains(col, F.lit("&")), F.array_join(F.concat(F.slice(parts, 1, 1), tail), "")).otherwise(col)
 
 
 def reported_by(notification_from: Column) -> Column:

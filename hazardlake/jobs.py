@@ -286,6 +286,11 @@ def clear_tables(spark, folder, action="truncate"):
     return LD.clear_tables(store, action)
 
 
+def create_tables(spark, folder):
+    """Create the tables that a location with loaded notifications lacks."""
+    return LD.create_tables(_store(spark, folder, "create", TARGET_TABLES))
+
+
 # -- facts and reports ----------------------------------------------------------
 
 def _facts(spark, folder) -> DataFrame:

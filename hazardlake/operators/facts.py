@@ -101,7 +101,9 @@ def read_fact_table(spark, path: str) -> DataFrame:
 
     Report filters on ``year`` then prune whole year folders.
     """
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    whole = {"year": "int", "num_instances": "bigint"}
+    schema = ", ".join(f"{c} {whole.get(c, 'string')}" for c in FACT_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*FACT_COLUMNS)
 
 
 def reporter_countries(notifications: DataFrame) -> DataFrame:

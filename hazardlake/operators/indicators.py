@@ -99,45 +99,28 @@ def notifications_vs_gdp(
 
 
 def approx_notifications_per_country_year(
-    notifications: DataFrame, rsd: float = 0.01, exact_below: int = 1000, lenient_names: bool = False
+    notifications: DataFrame, log_registers: int = 14, lenient_names: bool = False
 ) -> DataFrame:
-    """Distinct references per (country, year): exact for small groups, a
-    HyperLogLog++ sketch for large ones.
-
-    A sketch can merge two of a few values into one register, so small
-    groups are counted exactly: a group with at most ``exact_below`` rows
-    has at most that many distinct references, and counting them moves at
-    most that many keys.  Larger groups are sketched (``rsd=0.01``: a 5%
-    error is five standard errors); each sketch is fixed-size and merges
-    map-side, so a hot reporting country never gathers its references in one
-    task.  Group sizes come from one small aggregate (a row per country and
-    year) joined back to the rows.
+    """Distinct references per (country, year), estimated by one HyperLogLog
+    sketch per group.
+
+    With 2^14 registers the usual error is under 1%, and small groups are
+    counted almost exactly.  Each sketch has a fixed size and merges before the
+    shuffle, so a busy reporting country never gathers its references in one
+    task.
     """
     ny = notification_years(notifications).withColumn("country", name_key(F.col("country"), lenient_names))
-    sizes = ny.groupBy("country", "year").agg(F.count(F.lit(1)).alias("rows"))
-    tagged = ny.join(sizes, ["country", "year"])
-    small = (
-        tagged.where(F.col("rows") <= exact_below)
-        .groupBy("country", "year")
-        .agg(F.count_distinct("reference").cast("double").alias("n"))
-    )
-    large = (
-        tagged.where(F.col("rows") > exact_below)
-        .groupBy("country", "year")
-        .agg(F.approx_count_distinct("reference", rsd=rsd).cast("double").alias("n"))
+    sketch = F.hll_sketch_agg("reference", log_registers)
+    return ny.groupBy("country", "year").agg(F.hll_sketch_estimate(sketch).cast("double").alias("n")).withColumnRenamed(
+        "country", "key"
     )
-    return small.unionByName(large).withColumnRenamed("country", "key")
 
 
 def approx_notifications_vs_gdp(
-    notifications: DataFrame,
-    gdp: DataFrame,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-    lenient_names: bool = False,
+    notifications: DataFrame, gdp: DataFrame, log_registers: int = 14, lenient_names: bool = False
 ) -> DataFrame:
     """As ``notifications_vs_gdp`` with an approximate distinct count."""
-    counts = approx_notifications_per_country_year(notifications, rsd, exact_below, lenient_names)
+    counts = approx_notifications_per_country_year(notifications, log_registers, lenient_names)
     g = _gdp_keys(gdp, lenient_names).distinct()
     return g.join(counts, ["key", "year"]).select(
         "country", "value", "year", F.col("n").alias("approx_instances")

@@ -223,9 +223,9 @@ REGRESSION_REPORT_SCHEMA = T.StructType(
 
 def regression_report(profile: DataFrame, y: str = Y, xs: list[str] = XS) -> DataFrame:
     """Coefficients, fit statistics and diagnostics as one long summary."""
-    persisted = profile.persist()
+    once = profile.checkpoint()
     parts = []
-    coef = regression_through_origin(persisted, y, xs)
+    coef = regression_through_origin(once, y, xs)
     parts.append(
         coef.select(
             F.lit("coefficients").alias("section"),
@@ -239,9 +239,9 @@ def regression_report(profile: DataFrame, y: str = Y, xs: list[str] = XS) -> Dat
         )
     )
     for section, df in (
-        ("fit", regression_fit_stats(persisted, y, xs)),
-        ("diagnostics", regression_diagnostics(persisted, y, xs)),
-        ("with_intercept", regression_with_intercept(persisted, y, xs)),
+        ("fit", regression_fit_stats(once, y, xs)),
+        ("diagnostics", regression_diagnostics(once, y, xs)),
+        ("with_intercept", regression_with_intercept(once, y, xs)),
     ):
         if section == "with_intercept":
             parts.append(df.select(F.lit(section).alias("section"), "term", F.lit("coefficient").alias("statistic"), F.col("coefficient").alias("value")))

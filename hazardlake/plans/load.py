@@ -132,7 +132,7 @@ def _touched_years(staged: dict[str, DataFrame]) -> set[int]:
 
 def _count_rows(spark: SparkSession, staged_counts: dict[str, int], before: dict, after: dict) -> DataFrame:
     rows = [
-        (name, staged_counts[name], before[name], after[name], after[name] - before[name])
+        (name, staged_counts[name] or 0, before[name] or 0, after[name] or 0, (after[name] or 0) - (before[name] or 0))
         for name in TARGET_TABLES
     ]
     return spark.createDataFrame(rows, COUNT_SCHEMA)
@@ -213,8 +213,8 @@ def backfill_monthly(
     per_doc = parsed.select(
         D.case_month(parsed).alias("month"),
         acc.alias("accepted"),
-        F.when(acc, F.coalesce(F.size("doc.Notification.Hazards.row"), F.lit(0))).otherwise(0).alias("h"),
-        F.when(acc, F.coalesce(F.size("doc.Notification.Flagged.row"), F.lit(0))).otherwise(0).alias("c"),
+        F.when(acc, F.coalesce(F.array_size(D.block_rows("Hazards")), F.lit(0))).otherwise(0).alias("h"),
+        F.when(acc, F.coalesce(F.array_size(D.block_rows("Flagged")), F.lit(0))).otherwise(0).alias("c"),
     )
     return per_doc.groupBy("month").agg(
         F.count(F.lit(1)).alias("documents"),
@@ -243,16 +243,17 @@ def clear_tables(store: TableStore, action: str = "truncate") -> DataFrame:
     the six staging and target tables, children before parents.
 
     Emptying publishes empty versions of all six tables in one commit;
-    files of earlier versions are left in place and nothing is deleted.
+    files of earlier versions are left in place and nothing is deleted.  The
+    batches applied so far are forgotten, so they can be loaded again.
     """
     if action not in ("truncate", "delete", "all"):
         raise ValueError("action must be 'truncate', 'delete' or 'all'")
     names = ["hazards", "countries", "notifications", *STAGING_TABLES]
     snap = store.snapshot()
     if action in ("truncate", "all"):
-        snap = store.commit({n: [] for n in names}, base=snap)
+        snap = store.commit({n: [] for n in names}, base=snap, forget_batches=True)
     if action in ("delete", "all"):
-        snap = store.commit({n: None for n in names}, base=snap)
+        snap = store.commit({n: None for n in names}, base=snap, forget_batches=True)
     counts = store.counts(names, snap)
     rows = [(n, counts[n] is not None, counts[n]) for n in names]
     return store.spark.createDataFrame(rows, "table_name string, exists boolean, row_count bigint")

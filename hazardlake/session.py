@@ -9,21 +9,21 @@ from pyspark.sql import SparkSession
 
 def build_session(
     master: str = "local[*]",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     app_name: str = "hazardlake",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create or reuse a session with adaptive execution and UTC time.
 
-    On a cluster pass ``master=None`` to take the cluster's own master and
-    size ``shuffle_partitions`` to the data (roughly input bytes / 128 MB);
-    adaptive execution then coalesces small partitions and splits skewed ones.
+    On a cluster pass ``master=None`` to take the cluster's own master.
+    Without ``shuffle_partitions`` the cluster's own setting holds; size it to
+    the data (roughly input bytes / 128 MB), and adaptive execution coalesces
+    small partitions and splits skewed ones.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,6 +34,8 @@ def build_session(
         # DataFrames are gone; loads checkpoint parsed batches.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

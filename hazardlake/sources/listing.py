@@ -14,7 +14,7 @@ from hazardlake.functions.text import decode_entities, strip_ws
 
 # An href attribute and its quoted value, double or single quotes (group 1,
 # quotes included).
-HREF_PATTERN = r"""(?i)\bhref\s*=\s*("[^"]*"|'[^']*')"""
+HREF_PATTERN = r"""(?i)\shref\s*=\s*("[^"]*"|'[^']*')"""
 # A text node: what lies between a '>' and the next '<'.
 TEXT_NODE_PATTERN = r">([^<]*)<"
 REFERENCE_MARKER = "REFERENCE="

@@ -22,6 +22,8 @@ the target tables that every merge already does.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,19 +74,25 @@ def load_stream(
     store: TableStore,
     stream: DataFrame,
     checkpoint: str,
-    batch_base: int = 1_000_000,
+    batch_base: int | None = None,
 ) -> DataFrame:
     """Process every document available now, then stop.
 
     Returns ``table_name, rows_before, rows_after, rows_added`` for the
-    three target tables over this run.  Give each stream writing to a store
-    its own ``batch_base``, clear of other loads' batch ids.
+    three target tables over this run.  Each stream numbers its batches from a
+    base of its own, derived from the id that its checkpoint keeps, so a stream
+    with a fresh checkpoint never takes another's batches for its own.
+    ``batch_base`` sets the base instead.
     """
     spark = store.spark
     before = store.counts(TARGET_TABLES)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        apply_micro_batch(store, batch, batch_base + int(epoch), batch_base)
+        base = batch_base
+        if base is None:
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            base = (1 << 62) + (uuid.UUID(stream_id).int % (1 << 30) << 32)
+        apply_micro_batch(store, batch, base + int(epoch), base)
 
     query = (
         stream.writeStream.foreachBatch(each)

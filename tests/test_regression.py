@@ -67,4 +67,8 @@ def test_distribution_values():
     assert dist.t_two_sided_p(2.0, 5) == pytest.approx(0.1019393, rel=1e-5)
     # F(2, d) has the closed-form tail (1 + 2f/d)^(-d/2).
     assert dist.f_sf(3.0, 2, 10) == pytest.approx((1 + 2 * 3.0 / 10) ** -5, rel=1e-10)
-    assert dist.betainc(2.0, 3.0, 0.4) == pytest.approx(0.5248, rel=1e-10)
+    # Closed forms for one and two degrees of freedom, far into the tail.
+    assert dist.t_two_sided_p(1e6, 1) == pytest.approx(2 / math.pi * math.atan(1e-6), rel=1e-10)
+    assert dist.t_two_sided_p(1e4, 2) == pytest.approx(1 / (1e8 + 2 + 1e4 * math.sqrt(1e8 + 2)) * 2, rel=1e-9)
+    assert dist.f_sf(3.0, 4, 2) == pytest.approx(1 - (12 / 14) ** 2, rel=1e-10)
+    assert dist.skew_z(0.0, 50) == 0

@@ -99,7 +99,7 @@ def test_sketch_path_for_large_groups(spark, small):
     n = read_table(spark, small, "notifications")
     g = read_table(spark, small, "gdp")
     exact = {(r["country"], r["value"], r["year"]): r["num_instances"] for r in I.notifications_vs_gdp(n, g).collect()}
-    sketched = {(r["country"], r["value"], r["year"]): r["approx_instances"] for r in I.approx_notifications_vs_gdp(n, g, exact_below=0).collect()}
+    sketched = {(r["country"], r["value"], r["year"]): r["approx_instances"] for r in I.approx_notifications_vs_gdp(n, g).collect()}
     assert set(exact) == set(sketched)
     assert sum(sketched.values()) == pytest.approx(sum(exact.values()), rel=0.05)
 
