@@ -23,21 +23,28 @@ def strip_ws(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
-# Named character references that stand for one character.
-_NAMED = {name[:-1]: char for name, char in html5.items() if name.endswith(";") and len(char) == 1}
+# Named character references that stand for one character, as one text.
+_NAMED = "\x01".join(
+    f"{name[:-1]}\x02{char}" for name, char in html5.items() if name.endswith(";") and len(char) == 1
+)
 
 
 def _referred(name: Column) -> Column:
     """The character that a reference such as ``amp``, ``#47`` or ``#x2F``
     names, or null."""
-    named = F.create_map(*(F.lit(x) for pair in _NAMED.items() for x in pair))
+    named = F.str_to_map(F.lit(_NAMED), F.lit("\x01"), F.lit("\x02"))
     digits = F.when(name.rlike("^#[xX]"), F.substring(name, 3, 8)).when(
         name.startswith("#"), F.conv(F.substring(name, 2, 8), 10, 16)
     )
     number = F.conv(digits, 16, 10).cast("int")
     valid = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
     code = F.when(valid, F.unhex(F.lpad(digits, 8, "0")))
-    return F.when(name.startswith("#"), F.decode(code, "UTF-32")).otherwise(F.try_element_at(named, name))
+    # Nearly all references are to the ampersand; the others are looked up.
+    return (
+        F.when(name == "amp", "&")
+        .when(name.startswith("#"), F.decode(code, "UTF-32"))
+        .otherwise(F.try_element_at(named, name))
+    )
 
 
 def decode_entities(col: Column) -> Column:
