@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 #: Known words are forgotten once there are so many, to bound memory.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 #: Texts of these characters only: Arrow's case and space rules for them are
 #: those of the tokenizer.
 _PLAIN = r"^[\t\n\r\x20-\x7E\x{A1}-\x{FF}]*$"
@@ -206,7 +206,7 @@ def decode_ids(ids: pa.ListArray, spec: str) -> pa.Array:
 
 
 #: Texts or rows of ids that are worked on at once.
-_ROWS = 250
+_ROWS = 500
 
 
 def encode(text: Column, spec: str) -> Column:
