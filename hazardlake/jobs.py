@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlake.operators import audits as A
 from hazardlake.operators import facts as FT
 from hazardlake.operators import indicators as I
 from hazardlake.operators import listing as L
@@ -22,6 +23,7 @@ from hazardlake.operators import regression as G
 from hazardlake.operators import reports as R
 from hazardlake.plans import dashboard as DB
 from hazardlake.plans import load as LD
+from hazardlake.plans import refresh as RF
 from hazardlake.schemas import STAGING_TABLES, TARGET_TABLES, YOUTH_SMOKING
 from hazardlake.session import scratch_location
 from hazardlake.sources import documents as D
@@ -75,6 +77,12 @@ def smoking_vs_gdp_lenient(spark, folder):
     return I.smoking_vs_gdp(_t(spark, folder, "tobacco_indicators"), _t(spark, folder, "gdp"), lenient_names=True)
 
 
+def country_coverage(spark, folder):
+    return A.country_coverage(
+        *[_t(spark, folder, n) for n in ("notifications", "countries", "gdp", "tobacco_indicators")]
+    )
+
+
 def _profile(spark, folder, indicator=None):
     return I.country_profile(
         _t(spark, folder, "notifications"),
@@ -268,6 +276,21 @@ def load_latest(spark, folder, as_of=dt.date(2025, 2, 1), batch_id=2):
     )
 
 
+def refresh_reports(spark, folder, lo=RANGE_LO, hi=RANGE_HI, batch_id=1):
+    store = _store(spark, folder, "refresh", TARGET_TABLES)
+    return RF.refresh_reports(
+        store, _t(spark, folder, "listing_pages"), _t(spark, folder, "xml_documents"), lo, hi, batch_id
+    )
+
+
+def load_backlog(spark, folder):
+    return A.load_backlog(listing_references(spark, folder), _parsed(spark, folder), _t(spark, folder, "notifications"))
+
+
+def merge_changes(spark, folder):
+    return A.merge_changes(_t(spark, folder, "notifications"), latest_staged_notifications(spark, folder))
+
+
 def backfill_monthly(spark, folder, lo=dt.date(1997, 1, 1), hi=dt.date(2006, 12, 31), batch_id=1):
     store = _store(spark, folder, "backfill")
     return LD.backfill_monthly(
@@ -357,6 +380,10 @@ def most_common_hazard(spark, folder):
     return R.most_common_hazard(_filtered(spark, folder))
 
 
+def rising_hazards(spark, folder):
+    return R.rising_hazards(*[_t(spark, folder, n) for n in ("notifications", "countries", "hazards")])
+
+
 def countries_above_threshold(spark, folder, threshold=50):
     return R.countries_above(country_totals(spark, folder), threshold)
 

@@ -7,12 +7,10 @@ notification_category, hazard_category, product_category), reference then
 dropped, with ``num_instances = 1``: totals therefore count fact rows, and a
 notification with two countries and three hazard categories adds six.
 
-Plan: both child tables are shrunk before the joins, countries to distinct
-``(reference, country, origin, distribution)`` and hazards to distinct
-``(reference, category)``.  Repeated child rows and hazards sharing a
-category collapse map-side, so however many rows one reference has, the
-joins see at most one per distinct value, and the product of the two
-distinct sides is already distinct.
+Plan: both child tables are shrunk before the joins to one row per reference,
+holding its distinct values.  Repeated child rows and hazards sharing a
+category collapse map-side, and the join uses the grouping's own partitioning,
+so each child table is shuffled once.
 """
 
 from __future__ import annotations
@@ -35,6 +33,9 @@ FACT_COLUMNS = [
 ]
 
 
+ROLE_COLUMNS = ["country", "origin", "distribution"]
+
+
 def notification_attributes(notifications: DataFrame) -> DataFrame:
     """Per notification: reference, reporter, year and the two categories."""
     return notifications.select(
@@ -61,28 +62,26 @@ def build_fact_table(
     """
     n = notification_attributes(notifications)
     distr_roles = [1, 2] if other_as_distribution else [1]
-    flagged = countries.select(
-        "reference",
+    flagged = F.struct(
         "country",
         F.when(F.col("role") == 0, F.col("country")).alias("origin"),
         F.when(F.col("role").isin(*distr_roles), F.col("country")).alias("distribution"),
-    ).distinct()
-    categories = hazards.select("reference", F.col("category").alias("hazard_category")).distinct()
-    with_countries = (
-        n.join(flagged, "reference", "left")
-        .select(
-            "reference",
-            F.coalesce(F.col("country"), F.col("reported_by")).alias("country"),
-            "origin",
-            "distribution",
-            "reported_by",
-            "year",
-            "notification_category",
-            "product_category",
-        )
-        .distinct()
     )
-    facts = with_countries.join(categories, "reference", "left")
+    # Structs, so that null values are kept as values.
+    flags = countries.groupBy("reference").agg(F.collect_set(flagged).alias("flags"))
+    found = hazards.groupBy("reference").agg(F.collect_set(F.struct("category")).alias("found"))
+    # The reporter stands in for a missing country and may repeat a flagged one.
+    named = F.transform(
+        F.coalesce("flags", F.array(F.struct(*[F.lit(None).cast("string").alias(c) for c in ROLE_COLUMNS]))),
+        lambda f: f.withField("country", F.coalesce(f["country"], F.col("reported_by"))),
+    )
+    facts = (
+        n.join(flags, "reference", "left")
+        .join(found, "reference", "left")
+        .withColumn("flag", F.explode(F.array_distinct(named)))
+        .withColumn("hazard", F.explode_outer("found"))
+        .select("*", "flag.*", F.col("hazard.category").alias("hazard_category"))
+    )
     return facts.select(
         *[
             F.lit(1).cast("bigint").alias(c) if c == "num_instances" else F.col(c)

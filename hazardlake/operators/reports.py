@@ -85,6 +85,12 @@ def totals_by(facts: DataFrame, key: str) -> DataFrame:
     )
 
 
+def sum_facts(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Facts summed per distinct set of ``keys``: far fewer rows, and the same
+    totals for every report that groups by some of them."""
+    return facts.groupBy(*keys).agg(F.sum("num_instances").cast("bigint").alias("num_instances"))
+
+
 def country_totals(filtered: DataFrame) -> DataFrame:
     return ranked(totals_by(filtered, "country"), "country")
 
@@ -189,6 +195,37 @@ def year_domain(years: DataFrame) -> DataFrame:
     )
 
 
+def rising_hazards(notifications: DataFrame, countries: DataFrame, hazards: DataFrame) -> DataFrame:
+    """Per origin, hazard category and year: the notifications, those of the
+    year before, the change, and its rank among the year's rows.
+
+    A notification counts once for each of its origins and categories, however
+    often its child rows repeat them; null values are left out.  Ties share a
+    rank.  The windows order counts, one row per origin, category and year.
+    """
+    per_notification = (
+        notifications.groupBy("reference").agg(F.collect_set(F.year("notification_date")).alias("years"))
+        .join(countries.where("role = 0").groupBy("reference").agg(F.collect_set("country").alias("origins")), "reference")
+        .join(hazards.groupBy("reference").agg(F.collect_set("category").alias("categories")), "reference")
+    )
+    counted = (
+        per_notification.select(F.explode("years").alias("year"), "origins", "categories")
+        .select("year", F.explode("origins").alias("origin"), "categories")
+        .select("year", "origin", F.explode("categories").alias("hazard_category"))
+        .groupBy("origin", "hazard_category", "year")
+        .agg(F.count(F.lit(1)).alias("notifications"))
+    )
+    by_year = Window.partitionBy("origin", "hazard_category").orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
+    previous = F.when(follows, F.lag("notifications").over(by_year)).otherwise(F.lit(0))
+    change = F.col("notifications") - F.col("previous")
+    rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("change").desc()))
+    return (
+        counted.withColumn("previous", previous).withColumn("change", change).withColumn("rank", rank)
+        .select("origin", "hazard_category", "year", "notifications", "previous", "change", "rank")
+    )
+
+
 def options(values: DataFrame, column: str) -> DataFrame:
     """Filter choices: ``('All', 0)`` then each distinct stored value with 1.
 

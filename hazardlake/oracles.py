@@ -56,6 +56,9 @@ ORACLES: dict[str, tuple[str, tuple[str, str] | None]] = {
     "check_target_integrity": ("operators", None),
     "staged_batch_counts": ("operators", None),
     "high_water_mark": ("operators", None),
+    "merge_changes": ("operators", STAGED),
+    "country_coverage": ("operators", None),
+    "rising_hazards": ("operators", None),
     "merge_staging": ("plans", STAGED),
     "staging_refusals": ("sources", None),
     "listing_references": ("sources", LISTING),

@@ -1,8 +1,8 @@
 """Recomputing the dashboards for one set of filters.
 
 The notification dashboard's six views (map totals, hazard bar, country bar,
-yearly line with its median, box plot, product-hazard table) read one fact
-table, checkpointed once so the views share it.  The GDP dashboard's three
+yearly line with its median, box plot, product-hazard table) share the filtered
+facts, summed per distinct set of the columns they group by.  The GDP dashboard's three
 views (two histograms and the bubble means) read the aggregated
 cross-dataset tables.  Each returns the views together in one long frame:
 ``view, label, year, value``.
@@ -35,8 +35,13 @@ def dashboard_views(
     threshold: int = 50,
     years: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The six notification views for one set of filters."""
-    filtered = R.filter_facts(facts, flt, years)
+    """The six notification views for one set of filters.
+
+    The filtered sums are checkpointed: they are small, and every view reads
+    them instead of the facts.
+    """
+    keys = ["country", "hazard_category", "year", "product_category"]
+    filtered = R.sum_facts(R.filter_facts(facts, flt, years), keys).checkpoint(eager=True)
     totals = R.country_totals(filtered)
     return {
         "map": totals,
@@ -57,7 +62,6 @@ def dashboard_update(
     years: DataFrame | None = None,
 ) -> DataFrame:
     """All six views in one long frame (the map and country bar share rows)."""
-    facts = facts.checkpoint(eager=True)
     v = dashboard_views(facts, flt, country, threshold, years)
     parts = [
         _long("map", v["map"], "country", "num_instances"),
@@ -91,12 +95,18 @@ def gdp_dashboard_update(
     vs = I.notifications_vs_gdp(notifications, gdp).checkpoint(eager=True)
     smoke = I.smoking_vs_gdp(indicators, gdp)
     means = I.country_means(I.country_profile(notifications, gdp, indicators))
+    bubbles = F.array(
+        *[
+            F.struct(F.lit(f"bubble_{c}").alias("view"), F.col(c).cast("double").alias("value"))
+            for c in ("value", "num_instances", "perc_smoke")
+        ]
+    )
     parts = [
         _long("notification_density", I.gdp_notification_density(vs, lo, hi), "bin", "density"),
         _long("smoking_density", I.gdp_smoking_density(smoke), "bin", "density"),
-        _long("bubble_value", means, "country", "value"),
-        _long("bubble_num_instances", means, "country", "num_instances"),
-        _long("bubble_perc_smoke", means, "country", "perc_smoke"),
+        means.select("country", F.inline(bubbles)).select(
+            "view", F.col("country").alias("label"), F.lit(None).cast("int").alias("year"), "value"
+        ),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -98,11 +98,10 @@ def merge_tables(
         keep[name] = [p for p in folders if yearly and folder_year(p) not in touched]
         part[name] = store.read_paths(name, [p for p in folders if not yearly or folder_year(p) in touched])
     latest = M.latest_staged_notifications(staged["stg_notifications"])
-    paths = {
-        "notifications": keep["notifications"]
-        + store.write_years("notifications", M.upsert_notifications(part["notifications"], latest))
-    }
-    parents = store.read_paths("notifications", paths["notifications"]).select("reference")
+    written = store.write_years("notifications", M.upsert_notifications(part["notifications"], latest))
+    paths = {"notifications": keep["notifications"] + written}
+    # Every staged child lies in a touched year, and so does its parent.
+    parents = store.read_paths("notifications", written).select("reference")
     if "countries" in tables:
         taken = store.read_paths("countries", current["countries"])
         paths["countries"] = keep["countries"] + store.write_years(

@@ -79,22 +79,33 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 TARGET_TABLES = ("notifications", "countries", "hazards")
 STAGING_TABLES = ("stg_notifications", "stg_hazards", "stg_countries")
 
-# Widths the staging tables accept, per column (characters).
-STAGING_WIDTHS: dict[str, int] = {
-    "reference": 100,
-    "subject": 500,
-    "notification_date": 100,
-    "last_update": 100,
-    "notification_type": 255,
-    "notification_category": 255,
-    "notification_source": 255,
-    "notification_status": 255,
-    "action_taken": 255,
-    "notification_from": 255,
-    "distribution_status": 1000,
-    "product": 255,
-    "product_category": 255,
-    "risk_decision": 255,
+# The widths that each staging table accepts, per text column (characters).
+STAGING_WIDTHS: dict[str, dict[str, int]] = {
+    "stg_notifications": {
+        "reference": 100,
+        "subject": 500,
+        "notification_date": 100,
+        "last_update": 100,
+        "notification_type": 255,
+        "notification_category": 255,
+        "notification_source": 255,
+        "notification_status": 255,
+        "action_taken": 255,
+        "notification_from": 255,
+        "distribution_status": 1000,
+        "product": 255,
+        "product_category": 255,
+        "risk_decision": 255,
+    },
+    "stg_hazards": {
+        "reference": 100,
+        "substance_hazard": 255,
+        "category": 255,
+        "analytical_result": 255,
+        "units": 255,
+        "sampling_date": 10,
+    },
+    "stg_countries": {"reference": 255, "country": 255},
 }
 
 # The text of the youth cigarette-smoking indicator.

@@ -19,11 +19,17 @@ SELECT table_name, reference, reason, batch_id FROM (
     UNION ALL
     SELECT 'stg_hazards', reference, batch_id,
         CASE WHEN reference IS NULL THEN 'null_reference'
+             WHEN length(substance_hazard) > 255 THEN 'too_wide:substance_hazard'
+             WHEN length(category) > 255 THEN 'too_wide:category'
+             WHEN length(analytical_result) > 255 THEN 'too_wide:analytical_result'
+             WHEN length(units) > 255 THEN 'too_wide:units'
+             WHEN length(sampling_date) > 10 THEN 'too_wide:sampling_date'
              WHEN length(reference) > 100 THEN 'too_wide:reference' END
     FROM stg_hazards
     UNION ALL
     SELECT 'stg_countries', reference, batch_id,
         CASE WHEN reference IS NULL THEN 'null_reference'
-             WHEN length(reference) > 100 THEN 'too_wide:reference' END
+             WHEN length(country) > 255 THEN 'too_wide:country'
+             WHEN length(reference) > 255 THEN 'too_wide:reference' END
     FROM stg_countries
 ) t WHERE reason IS NOT NULL

@@ -15,9 +15,9 @@ as one batch.  The latest version then wins by ``last_update`` and subject,
 children are the distinct union of the staged versions' rows, and a child
 staged before its parent arrived is kept once the parent does.  References
 the micro-batch does not touch are not rewritten.  Each micro-batch reads
-the stream's staging, pruned to the stream's batch range, and semi-joins it
-with the touched references.  That read is no larger than the rewrite of
-the target tables that every merge already does.
+the stream's staging only between the least and the greatest reference it
+touches: references start with their year and staged files are sorted by
+reference, so a batch of recent documents skips the files of older years.
 """
 
 from __future__ import annotations
@@ -49,17 +49,19 @@ def apply_micro_batch(store: TableStore, docs: DataFrame, batch_id: int, batch_b
         refs = read_batch(store, name, [batch_id], snap).select("reference")
         touched = refs if touched is None else touched.unionByName(refs)
     touched = touched.distinct().checkpoint(eager=True)
+    lowest, greatest = touched.agg(F.min("reference"), F.max("reference")).first()
+    if lowest is None:
+        store.commit({}, batches=[batch_id], base=snap)
+        return
     staged = {
         name: store.read(name, snap)
         .where(F.col("batch_id").between(batch_base, batch_id))
+        .where(F.col("reference").between(lowest, greatest))
         .join(touched, "reference", "left_semi")
         .withColumn("batch_id", F.lit(batch_base).cast("bigint"))
         for name in STAGING_TABLES
     }
-    if touched.isEmpty():
-        store.commit({}, batches=[batch_id], base=snap)
-        return
-    merge_tables(store, staged, [batch_id], snap)
+    merge_tables(store, staged, [batch_id], snap, count=False)
 
 
 def document_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:

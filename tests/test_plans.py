@@ -48,3 +48,13 @@ def test_written_facts_prune_years(spark, small, tmp_path):
     filtered = R.filter_facts(FT.read_fact_table(spark, path), R.FactFilter(lo=2015, hi=2020))
     text = plan_text(R.country_totals(filtered))
     assert "PartitionFilters: [isnotnull(year" in text and "(year" in text, text
+
+
+def test_facts_shuffle_each_table_once(spark, small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs._facts(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert text.count("Arguments: hashpartitioning") == 3, text
