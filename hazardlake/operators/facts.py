@@ -92,7 +92,7 @@ def build_fact_table(
 
 def write_fact_table(facts: DataFrame, path: str) -> None:
     """Write the fact table partitioned by year, so year filters prune files."""
-    facts.write.mode("errorifexists").partitionBy("year").parquet(path)
+    facts.hint("rebalance", "year").write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def read_fact_table(spark, path: str) -> DataFrame:
