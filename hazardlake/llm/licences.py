@@ -1,10 +1,12 @@
 """Licence statements recognised sentence by sentence.
 
-Each sentence of a text is brought to a normal form and looked up among known
-sentences of licences and licence notices.  The identifiers found, in the order
-of the text, are then matched against rules, each a sequence of identifiers
-that together mean one licence.  Longer rules come first and use up what they
-match, so a part of one licence is not taken for another.
+What begins at the start of a line or sentence is compared, word by word, with
+known sentences of licences and licence notices.  Only words count, so it does
+not matter how a text is wrapped, indented or marked as a comment.  The
+identifiers found, in the order of the text, are then matched against rules,
+each a sequence of identifiers that together mean one licence.  Longer rules
+come first and use up what they match, so a part of one licence is not taken
+for another.
 
 The work is one pass of built-in functions over each row, without a join or an
 exchange: the table of sentences is small and fixed.
@@ -12,12 +14,14 @@ exchange: the table of sentences is small and fixed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences, in normal form, and their identifiers.
+#: Known sentences, in normal form, and their identifiers.  "the copyright
+#: holder" stands for any name.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software"
     " and associated documentation files the software to deal in the software without restriction"
@@ -40,15 +44,13 @@ SENTENCES = {
     " or promote products derived from this software without specific prior written permission": "bsd-name",
     "licensed under the apache license version 2 0 the license": "apache-header",
     "you may not use this file except in compliance with the license": "apache-comply",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu"
-    " general public license as published by the free software foundation either version 2 of the"
-    " license or at your option any later version": "gpl-2-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu"
-    " general public license as published by the free software foundation either version 3 of the"
-    " license or at your option any later version": "gpl-3-notice",
     "all rights reserved": "rights-reserved",
     "this work is in the public domain": "public-domain",
     "this is free and unencumbered software released into the public domain": "unlicense",
+} | {
+    f"{begins}you can redistribute it and or modify it under the terms of the gnu general public license"
+    f" as published by the free software foundation either version {version} of the license": f"gpl-{version}-notice"
+    for begins, version in product(("this program is free software ", ""), (2, 3))
 }
 
 #: Names under which short notices cite a licence.
@@ -90,23 +92,49 @@ RULES = [
 ]
 
 
-def known_sentences() -> dict[str, str]:
-    """All known sentences in normal form, with their identifiers."""
-    cited = {
-        f"{notice} {text}": f"cites-{name}" for notice in NOTICES for name, texts in CITED.items() for text in texts
-    }
-    return SENTENCES | cited
+_WORD = r"[\p{L}\p{N}]"
+_GAP = r"[^\p{L}\p{N}]"
+_HOLDER = "the copyright holder"
+
+
+def _any_of(phrases: Iterable[str]) -> str:
+    """Pattern of phrases in normal form, where a longer one is preferred."""
+    return f"(?:{'|'.join(sorted(phrases, key=lambda p: (-len(p), p)))})"
+
+
+def _in_text(pattern: str) -> str:
+    """The pattern for lower-case text that is not in normal form."""
+    holder = f"{_WORD}++(?: {_WORD}++){{0,15}}?"
+    return pattern.replace(_HOLDER, holder).replace("license", "licen[cs]e").replace(" ", f"{_GAP}++")
+
+
+def _lookup(pairs: dict[str, str]) -> Column:
+    return F.create_map(*(F.lit(x) for pair in pairs.items() for x in pair))
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in its order.  Sentences
-    end at line ends and at full stops before white space."""
-    known = F.create_map(*(F.lit(x) for pair in known_sentences().items() for x in pair))
-    sentences = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[.!?:;]+\s+|[.!?:;]*\n+|[.!?:;]+$")
-    found = F.transform(
-        sentences, lambda s: F.try_element_at(known, F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
+    begin at line starts and after stops before white space; what follows the
+    known words in a sentence does not matter."""
+    cited = {text: f"cites-{name}" for name, texts in CITED.items() for text in texts}
+    names = _any_of(cited)
+    known = f"{_any_of(SENTENCES)}|{_any_of(NOTICES)} {names}"
+    # Every beginning becomes a line end with a word right after it.
+    lines = F.regexp_replace(
+        F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit("")))), rf"(?:[.!?:;]\s|\n){_GAP}*+", "\n"
     )
-    return F.filter(found, lambda i: i.isNotNull())
+    found = F.regexp_extract_all(lines, F.lit(rf"\n({_in_text(known)})(?!{_WORD})"), F.lit(1))
+
+    def ids(sentence: Column) -> Column:
+        normal = F.replace(F.regexp_replace(sentence, f"{_GAP}+", " "), F.lit("licence"), F.lit("license"))
+        normal = F.regexp_replace(normal, "^(neither the name of ).*( nor the names )", f"$1{_HOLDER}$2")
+        whole = F.try_element_at(_lookup(SENTENCES), normal)
+        parts = F.regexp_extract_all(normal, F.lit(rf"(?<= )({names})(?!{_WORD})"), F.lit(1))
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(
+            F.transform(parts, lambda name: F.try_element_at(_lookup(cited), name))
+        )
+
+    return F.flatten(F.transform(found, ids))
 
 
 def licences(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

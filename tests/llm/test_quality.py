@@ -1,6 +1,7 @@
 """Text counts, line labels, the additive model and licences."""
 
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -93,3 +94,40 @@ def test_licences(spark):
     got = {r.doc_id: r.licences for r in licences.licences(docs).collect()}
     assert got == {i: want for i, (_, want) in enumerate(cases)}
     assert licences.licences(docs.limit(0)).collect() == []
+
+
+# Licence texts as they are published, one paragraph a line.
+PUBLISHED = {
+    "MIT": """Copyright (c) 2020 A. Holder
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""",
+    "Apache-2.0": """Copyright 2020 A. Holder
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at""",
+    "GPL-2.0": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+}
+
+
+def check_licences(spark, cases):
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licences.licences(docs).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}
+
+
+@pytest.mark.parametrize("width", [None, 72, 40])
+@pytest.mark.parametrize("mark", ["", " * ", "# "])
+def test_published_licence_texts(spark, width, mark):
+    wrap = lambda line: textwrap.wrap(line, width) if width else [line]
+    check_licences(spark, [
+        ("\n".join(mark + part for line in text.split("\n") for part in wrap(line)), [name])
+        for name, text in PUBLISHED.items()
+    ])
+
+
+def test_licences_in_texts_of_stops_and_line_ends(spark):
+    check_licences(spark, [(c * 300_000 + "\nAll rights reserved", ["all rights reserved"]) for c in (".", "\n", ". ", "a ")])
