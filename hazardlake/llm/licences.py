@@ -20,6 +20,17 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Licences of the GNU family: short name, version, and what the full name adds.
+GNU = [
+    ("GPL", "2.0", ""),
+    ("GPL", "3.0", ""),
+    ("LGPL", "2.1", "lesser "),
+    ("LGPL", "2.0", "lesser "),
+    ("LGPL", "2.0", "library "),
+    ("LGPL", "3.0", "lesser "),
+    ("AGPL", "3.0", "affero "),
+]
+
 #: Known sentences, in normal form, and their identifiers.  "the copyright
 #: holder" stands for any name.
 SENTENCES = {
@@ -42,49 +53,87 @@ SENTENCES = {
     " distribution": "bsd-binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse"
     " or promote products derived from this software without specific prior written permission": "bsd-name",
+    "all advertising materials mentioning features or use of this software must display the following"
+    " acknowledgement": "advertising-clause",
     "licensed under the apache license version 2 0 the license": "apache-header",
+    "the asf licenses this file to you under the apache license version 2 0 the license": "apache-header",
     "you may not use this file except in compliance with the license": "apache-comply",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2-notice",
+    "the contents of this file are subject to the mozilla public license version 1 1": "mpl-1.1-notice",
     "all rights reserved": "rights-reserved",
     "this work is in the public domain": "public-domain",
     "this is free and unencumbered software released into the public domain": "unlicense",
 } | {
-    f"{begins}you can redistribute it and or modify it under the terms of the gnu general public license"
-    f" as published by the free software foundation either version {version} of the license": f"gpl-{version}-notice"
-    for begins, version in product(("this program is free software ", ""), (2, 3))
+    f"{begins}you can redistribute it and or modify it under the terms of the gnu {kind}general public license"
+    f"{published}version {version.removesuffix('.0').replace('.', ' ')}": f"{name.lower()}-{version.removesuffix('.0')}-notice"
+    for begins, published, (name, version, kind) in product(
+        ("this program is free software ", "this library is free software ", ""),
+        (" as published by the free software foundation either ", " as published by the free software foundation ", " "),
+        GNU,
+    )
 }
 
-#: Names under which short notices cite a licence.
+
+def _version(version: str) -> str:
+    """Pattern of a version: "version 2.0", "v2", "license 2.0" and so on."""
+    whole, _, part = version.partition(".")
+    return f"(?:license )?(?:version |v |v)?{whole}" + ("(?: 0)?" if part == "0" else f" {part}")
+
+
+def _creative_commons() -> dict[str, str]:
+    words = {
+        "by": "(?:by|attribution)",
+        "nc": "(?:nc|non ?commercial)",
+        "sa": "(?:sa|share ?alike)",
+        "nd": "(?:nd|no ?deriv(?:ative)?s|no derivative works)",
+    }
+    names = {}
+    for terms in (["by", "nc", "sa"], ["by", "nc", "nd"], ["by", "nc"], ["by", "sa"], ["by", "nd"], ["by"]):
+        full = f"(?:creative commons|cc) {' '.join(words[term] for term in terms)} "
+        name = f"CC-{'-'.join(terms).upper()}"
+        for version in ("1.0", "2.5", "2.1", "2.0", "3.0", "4.0"):
+            names[f"{name}-{version}"] = f"{full}(?:international )?{_version(version)}"
+        names[name] = f"{full}license"
+    return names
+
+
+#: Patterns, in normal form, of the names under which notices cite a licence.
+#: The first that fits counts.
 CITED = {
-    "MIT": ["the mit license"],
-    "ISC": ["the isc license"],
-    "Apache-2.0": ["the apache license version 2 0"],
-    "BSD-2-Clause": ["the bsd 2 clause license"],
-    "BSD-3-Clause": ["the bsd 3 clause license"],
-    "MPL-2.0": ["the mozilla public license version 2 0"],
-    "GPL-2.0": ["the gnu general public license version 2"],
-    "GPL-3.0": ["the gnu general public license version 3"],
-    "LGPL-3.0": ["the gnu lesser general public license version 3"],
-    "AGPL-3.0": ["the gnu affero general public license version 3"],
-    "CC0-1.0": ["cc0 1 0"],
+    "MIT": "mit",
+    "ISC": "isc",
+    "Apache-2.0": f"apache (?:software |public )?{_version('2.0')}",
+    "BSD-2-Clause": "(?:bsd 2 clause|(?:2|two) clause bsd|simplified bsd)",
+    "BSD-3-Clause": "(?:bsd 3 clause|(?:3|three) clause bsd|new bsd|modified bsd)",
+    "MPL-1.1": f"(?:mozilla public license|mpl) {_version('1.1')}",
+    "MPL-2.0": f"(?:mozilla public license|mpl) {_version('2.0')}",
+    "CC0-1.0": "(?:cc0|creative commons (?:cc0|zero))",
 } | {
-    f"CC-{'-'.join(terms).upper()}-{version}": [f"cc {' '.join(terms)} {version.replace('.', ' ')}"]
-    for terms, version in product(
-        (["by"], ["by", "sa"], ["by", "nc"], ["by", "nd"], ["by", "nc", "sa"], ["by", "nc", "nd"]), ("3.0", "4.0")
-    )
-}
-
-#: How short notices begin.
-NOTICES = ("licensed under", "released under", "this work is licensed under")
+    f"{name}-{version}": f"(?:{full} {_version(version)}|{name.lower()}{_version(version)}|{_version(version)} of the {full})"
+    for name, version, kind in GNU
+    for full in [f"(?:gnu (?:{kind.replace('library', '(?:library|lesser)')}general public license|{name.lower()})|{name.lower()})"]
+} | _creative_commons()
+
+#: How notices begin, after a few words that say what is licensed.
+NOTICE = (
+    "(?:this is an open access article |(?:{word}){{0,12}}?(?:is|are) )?(?:also |dual |hereby )?"
+    "(?:licensed|released|distributed|published|made available|available) under"
+)
+#: What may stand before each name in a notice.
+BEFORE_NAME = "(?: (?:the|a|an|terms|conditions|of|either|both|license|and|or|under)){0,8}"
 
 #: Sequences of sentences that mean a licence, the longest first.
 RULES = [
+    (["bsd-grant", "bsd-source", "bsd-binary", "advertising-clause", "bsd-name"], "BSD-4-Clause"),
     (["bsd-grant", "bsd-source", "bsd-binary", "bsd-name"], "BSD-3-Clause"),
     (["bsd-grant", "bsd-source", "bsd-binary"], "BSD-2-Clause"),
     (["mit-grant", "mit-notice"], "MIT"),
     (["apache-header", "apache-comply"], "Apache-2.0"),
+    (["apache-header"], "Apache-2.0"),
     (["isc-grant"], "ISC"),
-    (["gpl-2-notice"], "GPL-2.0"),
-    (["gpl-3-notice"], "GPL-3.0"),
+    *(([f"{name.lower()}-{version.removesuffix('.0')}-notice"], f"{name}-{version}") for name, version, _ in GNU),
+    (["mpl-2-notice"], "MPL-2.0"),
+    (["mpl-1.1-notice"], "MPL-1.1"),
     (["unlicense"], "Unlicense"),
     (["public-domain"], "public domain"),
     *(([f"cites-{name}"], name) for name in CITED),
@@ -105,34 +154,35 @@ def _any_of(phrases: Iterable[str]) -> str:
 def _in_text(pattern: str) -> str:
     """The pattern for lower-case text that is not in normal form."""
     holder = f"{_WORD}++(?: {_WORD}++){{0,15}}?"
-    return pattern.replace(_HOLDER, holder).replace("license", "licen[cs]e").replace(" ", f"{_GAP}++")
-
-
-def _lookup(pairs: dict[str, str]) -> Column:
-    return F.create_map(*(F.lit(x) for pair in pairs.items() for x in pair))
+    gap = f"(?:{_GAP}++)"
+    return pattern.replace(_HOLDER, holder).replace("license", "licen[cs]e").replace(" ", gap)
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in its order.  Sentences
     begin at line starts and after stops before white space; what follows the
     known words in a sentence does not matter."""
-    cited = {text: f"cites-{name}" for name, texts in CITED.items() for text in texts}
-    names = _any_of(cited)
-    known = f"{_any_of(SENTENCES)}|{_any_of(NOTICES)} {names}"
+    names = f"(?:{'|'.join(CITED.values())})(?!{_WORD})"
+    # Words of the subject do not run on over the next beginning.
+    notice = NOTICE.format(word=rf"{_WORD}++[^\p{{L}}\p{{N}}\n]++")
+    known = f"{_any_of(SENTENCES)}|{notice}(?:{BEFORE_NAME} {names}){{1,4}}"
+    sentences = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
     # Every beginning becomes a line end with a word right after it.
     lines = F.regexp_replace(
         F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit("")))), rf"(?:[.!?:;]\s|\n){_GAP}*+", "\n"
     )
     found = F.regexp_extract_all(lines, F.lit(rf"\n({_in_text(known)})(?!{_WORD})"), F.lit(1))
 
+    def cited(part: Column) -> Column:
+        fits = (F.when(F.rlike(part, F.lit(f"^(?:{p})$")), F.lit(f"cites-{name}")) for name, p in CITED.items())
+        return F.coalesce(*fits)
+
     def ids(sentence: Column) -> Column:
         normal = F.replace(F.regexp_replace(sentence, f"{_GAP}+", " "), F.lit("licence"), F.lit("license"))
         normal = F.regexp_replace(normal, "^(neither the name of ).*( nor the names )", f"$1{_HOLDER}$2")
-        whole = F.try_element_at(_lookup(SENTENCES), normal)
-        parts = F.regexp_extract_all(normal, F.lit(rf"(?<= )({names})(?!{_WORD})"), F.lit(1))
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(
-            F.transform(parts, lambda name: F.try_element_at(_lookup(cited), name))
-        )
+        whole = F.try_element_at(sentences, normal)
+        parts = F.regexp_extract_all(normal, F.lit(f"(?<= )({names})"), F.lit(1))
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(parts, cited))
 
     return F.flatten(F.transform(found, ids))
 

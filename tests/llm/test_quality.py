@@ -106,10 +106,18 @@ The above copyright notice and this permission notice shall be included in all c
 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
 3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""",
+    "BSD-4-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the organization.
+4. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""",
     "Apache-2.0": """Copyright 2020 A. Holder
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at""",
     "GPL-2.0": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
     "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
 }
 
 
@@ -131,3 +139,18 @@ def test_published_licence_texts(spark, width, mark):
 
 def test_licences_in_texts_of_stops_and_line_ends(spark):
     check_licences(spark, [(c * 300_000 + "\nAll rights reserved", ["all rights reserved"]) for c in (".", "\n", ". ", "a ")])
+
+
+def test_notices_that_cite_licences(spark):
+    check_licences(spark, [
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("Licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License", ["CC-BY-NC-SA-3.0"]),
+        ("Except where noted, content on this site is licensed under CC BY-SA 2.5.", ["CC-BY-SA-2.5"]),
+        ("This is an open access article distributed under the terms of the Creative Commons Attribution License, which permits use.", ["CC-BY"]),
+        ("Licensed under the MIT license, see the file LICENSE for details.", ["MIT"]),
+        ("Dual licensed under either of Apache License, Version 2.0 or the MIT licence, at your option.", ["MIT", "Apache-2.0"]),
+        ("Released under the GPLv2.", ["GPL-2.0"]), ("Released under GNU LGPL version 2.1.", ["LGPL-2.1"]),
+        ("Foo is released under version 3 of the GNU General Public License.", ["GPL-3.0"]),
+        ("One.\nAll rights reserved.\nTwo is licensed under the 3-clause BSD license.", ["BSD-3-Clause", "all rights reserved"]),
+        ("This is not licensed under the MIT License.", []), ("Licensed under mitigating terms.", []),
+    ])
