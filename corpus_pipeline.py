@@ -10,7 +10,7 @@ folder and gives the files to the next stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.llm import bpe, contamination, language, simhash, toxicity
@@ -20,6 +20,10 @@ from hazardlake.session import scratch_location
 from hazardlake.sources.tables import read_table
 
 
+def _text_digest() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those unlike every language that
     the documents themselves name."""
@@ -38,16 +42,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep one document of each near-duplicate group: that with the smallest
+    id, or one without an id if no other is in the group."""
     hand_out_texts(spark)
-    groups = simhash.near_duplicates(docs, words=3, radius=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    # Ids may be repeated or missing, so a document is known by its text as well.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _text_digest().alias("digest"))
+    keyed = docs.withColumn("_key", key)
+    groups = simhash.near_duplicates(keyed, "_key", words=3, radius=2)
+    kept = keyed.join(groups.where("_key = component_id").select("_key"), "_key", "left_semi")
+    return kept.dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item."""
-    spans = contamination.shared_spans(docs, read_table(spark, sf_dir, "benchmark"), span=10)
-    return docs.join(spans.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that share ten consecutive words with a benchmark item,
+    whether or not they have an id."""
+    keyed = docs.withColumn("_key", _text_digest())
+    spans = contamination.shared_spans(keyed, read_table(spark, sf_dir, "benchmark"), "_key", span=10)
+    return keyed.join(spans.select("_key").distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
