@@ -34,6 +34,12 @@ def exact_words(text: Column) -> Column:
     return words(F.translate(text, _UPPER, _UPPER.lower()))
 
 
+def _loose_words(text: Column) -> Column:
+    """Words with every letter in lower case.  A capital sigma's lower-case form
+    depends on what follows the word, so both forms count as one."""
+    return words(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")))
+
+
 def _later(values: Column, by: int) -> Column:
     return F.slice(values, F.lit(by + 1), F.greatest(F.size(values) - by, F.lit(0)))
 
@@ -119,7 +125,7 @@ def shared_spans(
     share nothing, and other columns are not read.
     """
     bench = items.select(F.col(item_col).alias("item"), _hashed(exact_words(F.col(text_col))).alias("run1"))
-    loose = items.select(_hashed(words(F.lower(text_col))).alias("run1"))
+    loose = items.select(_hashed(_loose_words(F.col(text_col))).alias("run1"))
     docs = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     # At most span - 1 lengths of short items, and the span itself.
     short = bench.where(F.size("run1").between(1, span - 1)).select(F.size("run1").alias("n"))
@@ -127,7 +133,7 @@ def shared_spans(
 
     # Lower-casing every letter is faster than only A to Z and keeps equal
     # words equal, so this first look finds all documents that may have hits.
-    look = docs.select("doc", _hashed(words(F.lower("text"))).alias("run1"))
+    look = docs.select("doc", _hashed(_loose_words(F.col("text"))).alias("run1"))
     seen = []
     for n in spans:
         mine = loose.where(F.size("run1") >= span if n == span else F.size("run1") == n)

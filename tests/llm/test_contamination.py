@@ -49,6 +49,12 @@ def test_equals_brute_force(spark, span):
     assert sorted((tuple(r) for r in got), key=str) == naive(docs, items, span)
 
 
+def test_greek_capitals_with_other_punctuation(spark):
+    docs = spark.createDataFrame([(1, "x ΟΔΟΣ.ΑΒΓ ΔΕΖ y")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, "ΟΔΟΣ ΑΒΓ ΔΕΖ")], "item_id long, text string")
+    assert [tuple(r) for r in contamination(docs, items).collect()] == [(1, 5, 3, ["5"])]
+
+
 def test_empty_tables_share_nothing(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     none = docs.select(F.col("doc_id").alias("item_id"), "text").limit(0)
