@@ -153,7 +153,10 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     report the records as read back."""
     path = scratch_location(spark, "warc")
     warc.write_archives(warc.page_records(_texts(spark, folder, "pages")), path)
-    page = lambda column: F.substring_index(column, ":", -1).cast("long")
+    # Records of pages without an id have names of another kind.
+    page = lambda column: F.when(
+        F.startswith(F.col(column), F.lit("urn:page:")), F.substring_index(column, ":", -1).cast("long")
+    )
     return warc.read_archives(spark, path, warc.HEADERS).select(
         page("record_id").alias("page_id"),
         F.col("payload_length").alias("payload_bytes"),

@@ -46,6 +46,8 @@ SCHEMA = f"{HEADERS}, payload binary"
 LISTING = "_archives"
 #: A task starts another archive beyond this size.
 ARCHIVE_BYTES = 1 << 30
+#: Parts into which the copies of one payload are dealt.
+SHARES = 32
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -259,35 +261,39 @@ def page_records(
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
     with the smallest id is a response and the others revisit it; all other
-    pages are responses.  A record's id is ``urn:page:`` and the page's id,
-    which must be unique.  A null payload counts as empty.
+    pages are responses.  Every page gives one record, whatever its id.  A
+    record's id is ``urn:page:`` and the page's id, or ``urn:unnamed:`` and a
+    digest of address and payload for a page without one.  Rows that repeat the
+    smallest id, and copies of which none has an id, are all responses.  A null
+    payload counts as empty.
 
     Copies are found among digests, never by gathering payloads.
     """
+    payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     body = pages.select(
         F.col(id_col).alias("id"),
         F.col(url_col).alias("target_uri"),
-        F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"),
+        payload.alias("payload"),
+        F.unhex(F.sha1(payload)).alias("digest"),
+        F.octet_length(payload).cast("long").alias("payload_length"),
+        # Deals the copies of one payload over many tasks.
+        F.pmod(F.xxhash64(F.col(id_col), F.col(url_col)), F.lit(SHARES)).cast("int").alias("share"),
     )
-    digests = body.select("id", F.unhex(F.sha1("payload")).alias("digest"), F.octet_length("payload").alias("size"))
-    digests = digests.checkpoint()
-    large = digests.where(F.col("size") >= least_bytes)
+    large = body.where(F.col("payload_length") >= least_bytes)
     first = large.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    revisits = large.join(first.where("copies > 1"), "digest").where("id != first").select("id", "first")
-    known = digests.join(revisits, "id", "left").select(
-        "id",
-        "first",
-        F.col("size").cast("long").alias("payload_length"),
-        F.arrow_udf(_base32, "string")("digest").alias("payload_digest"),
+    first = first.where("copies > 1 and first is not null").select(
+        "digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")
     )
     named = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
-    return body.join(known, "id").select(
-        named("id").alias("record_id"),
-        F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
+    unnamed = F.concat(F.lit("urn:unnamed:"), F.sha1(F.concat(F.coalesce("target_uri", F.lit("")).cast("binary"), "digest")))
+    revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
+    return body.join(first, ["digest", "share"], "left").select(
+        F.coalesce(named("id"), unnamed).alias("record_id"),
+        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         "target_uri",
         F.lit(date).alias("date"),
-        named("first").alias("refers_to"),
-        "payload_digest",
+        F.when(revisit, named("first")).alias("refers_to"),
+        F.arrow_udf(_base32, "string")("digest").alias("payload_digest"),
         "payload_length",
-        F.when(F.col("first").isNull(), F.col("payload")).alias("payload"),
+        F.when(~revisit, F.col("payload")).alias("payload"),
     )
