@@ -12,6 +12,9 @@ Each module holds one operator that takes DataFrames and returns DataFrames:
 * ``contamination``  passages shared with benchmark items
 * ``quality``        additive quality model over text statistics
 * ``language``       language identification by nearest centroid
+* ``runs``           stretches that repeat the same words over and over
+* ``merkle``         a manifest whose root digest stands for all rows
+* ``personal_data``  e-mail and IP addresses, card and phone numbers
 
 ``jobs`` holds the named queries over a folder of tables.
 """

@@ -18,6 +18,7 @@ from hazardlake.llm import (
     language,
     licences,
     line_quality,
+    personal_data,
     quality,
     simhash,
     toxicity,
@@ -178,3 +179,22 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", unseen.alias("held_out"), quality.quality(F.col("text"), model).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind and a digest for those
+    in usual notations, and the places of all."""
+    model = personal_data.fit_spans()
+    found = _texts(spark, folder).select("doc_id", personal_data.personal_data(F.col("text"), model).alias("found"))
+    usual = F.filter("found", lambda s: s["usual"])
+    places = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+    kinds = F.transform(usual, lambda s: s["kind"])
+    counts = [
+        F.size(F.filter(kinds, lambda found: found == F.lit(kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select(
+        "doc_id", *counts, _sha256(places(usual)).alias("base_sha256"), places(F.col("found")).alias("spans")
+    )
