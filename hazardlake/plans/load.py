@@ -153,41 +153,62 @@ def load_between_dates(
     batch_id: int,
 ) -> DataFrame:
     """Load every notification listed on the pages chosen for ``(lo, hi]``."""
+    snap = store.snapshot()
+    if batch_id not in snap.batches:
+        if lo is not None and hi <= lo:
+            counts = store.counts(TARGET_TABLES, snap)
+            return _count_rows(store.spark, {t: 0 for t in TARGET_TABLES}, counts, counts)
+        refs = references_to_fetch(pages, lo, hi)
+        docs = docs.join(refs, F.upper(docs["reference"]) == refs["reference"], "left_semi")
+    return load_documents(store, docs, batch_id)
+
+
+def load_documents(store: TableStore, docs: DataFrame, batch_id: int) -> DataFrame:
+    """Stage documents as batch ``batch_id`` and merge that batch; one count
+    row per target table.  A batch that has been merged changes nothing."""
     spark = store.spark
     snap = store.snapshot()
-    if batch_id in snap.batches:
-        counts = store.counts(TARGET_TABLES, snap)
-        staged = store.counts(STAGING_TABLES, snap, batch_ids=[batch_id])
-        staged_counts = {t: staged[STAGING_OF[t]] or 0 for t in TARGET_TABLES}
-        return _count_rows(spark, staged_counts, counts, counts)
-    if lo is not None and hi <= lo:
-        counts = store.counts(TARGET_TABLES, snap)
-        return _count_rows(spark, {t: 0 for t in TARGET_TABLES}, counts, counts)
-    refs = references_to_fetch(pages, lo, hi)
-    chosen = docs.join(refs, F.upper(docs["reference"]) == refs["reference"], "left_semi")
-    snap = stage_parsed(store, parse_batch(chosen), batch_id)
-    staged = {name: read_batch(store, name, [batch_id], snap) for name in STAGING_TABLES}
-    counted = store.counts(TARGET_TABLES, snap)
+    applied = batch_id in snap.batches
+    if not applied:
+        snap = stage_parsed(store, parse_batch(docs), batch_id)
+    before = store.counts(TARGET_TABLES, snap)
     staged_all = store.counts(STAGING_TABLES, snap, batch_ids=[batch_id])
-    staged_counts = {t: staged_all[STAGING_OF[t]] for t in TARGET_TABLES}
-    before = {t: counted[t] for t in TARGET_TABLES}
+    staged_counts = {t: staged_all[STAGING_OF[t]] or 0 for t in TARGET_TABLES}
+    if applied:
+        return _count_rows(spark, staged_counts, before, before)
     if not any(staged_counts.values()):
         store.commit({}, batches=[batch_id], base=snap)
         return _count_rows(spark, staged_counts, before, before)
+    staged = {name: read_batch(store, name, [batch_id], snap) for name in STAGING_TABLES}
     _, before, after = merge_tables(store, staged, [batch_id], snap, before)
     return _count_rows(spark, staged_counts, before, after)
 
 
+def load_document_files(store: TableStore, folder: str, batch_id: int) -> DataFrame:
+    """Load a folder of fetched XML files (see ``read_document_files``).
+    Files that cannot be used go to quarantine with their path and reason."""
+    docs = D.read_document_files(store.spark, folder)
+    return load_documents(store, docs, batch_id)
+
+
 def latest_loaded_date(store: TableStore) -> dt.date | None:
     """The high-water mark of the target notifications (a single value)."""
     return M.high_water_mark(store.read("notifications")).first()["high_water_mark"]
 
 
 def load_latest(
-    store: TableStore, pages: DataFrame, docs: DataFrame, as_of: dt.date, batch_id: int
+    store: TableStore,
+    pages: DataFrame,
+    docs: DataFrame,
+    as_of: dt.date | None = None,
+    batch_id: int | None = None,
 ) -> DataFrame:
-    """Load from the high-water mark up to ``as_of``; everything if empty."""
-    return load_between_dates(store, pages, docs, latest_loaded_date(store), as_of, batch_id)
+    """Load from the high-water mark up to ``as_of`` (today if not given);
+    everything if nothing is loaded yet.  Without ``batch_id`` the batch gets
+    the number after the greatest one applied."""
+    if batch_id is None:
+        batch_id = max(store.snapshot().batches, default=0) + 1
+    return load_between_dates(store, pages, docs, latest_loaded_date(store), as_of or dt.date.today(), batch_id)
 
 
 def backfill_monthly(

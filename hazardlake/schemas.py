@@ -59,7 +59,7 @@ TOBACCO_INDICATORS = _struct(
     ("country", S), ("year", I), ("indicator", S), ("stratum", S), ("data_value", T.DoubleType())
 )
 QUARANTINE = _struct(
-    ("reference", S), ("fetched_at", T.TimestampNTZType()), ("reason", S), ("batch_id", L)
+    ("reference", S), ("fetched_at", T.TimestampNTZType()), ("path", S), ("reason", S), ("batch_id", L)
 )
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {

@@ -39,12 +39,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, options: dict[str, str]) -> DataFrame:
-    """Read a database table through JDBC; connection settings come from the caller."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+def split_options(column: str, lowest: object, greatest: object, partitions: int) -> dict[str, str]:
+    """JDBC options that read a table in ``partitions`` tasks, by equal ranges
+    of a number, date or timestamp column between two values.  Rows outside
+    them are read too, by the first and last task."""
+    if partitions < 1 or lowest is None or greatest is None:
+        raise ValueError("a split read needs both bounds and at least one partition")
+    return {
+        "partitionColumn": column,
+        "lowerBound": str(lowest),
+        "upperBound": str(greatest),
+        "numPartitions": str(partitions),
+    }
+
+
+def read_jdbc(
+    spark: SparkSession, url: str, table: str, options: dict[str, str], split: dict[str, str] | None = None
+) -> DataFrame:
+    """Read a database table through JDBC; connection settings come from the
+    caller.  Without ``split`` (see ``split_options``) one task reads it all."""
+    return spark.read.format("jdbc").options(url=url, dbtable=table, **options, **(split or {})).load()
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
