@@ -95,14 +95,23 @@ def write_fact_table(facts: DataFrame, path: str) -> None:
     facts.hint("rebalance", "year").write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
+_WHOLE = {"year": "int", "num_instances": "bigint"}
+FACT_SCHEMA = ", ".join(f"{c} {_WHOLE.get(c, 'string')}" for c in FACT_COLUMNS)
+
+
 def read_fact_table(spark, path: str) -> DataFrame:
     """Read a fact table written by ``write_fact_table``, columns in order.
 
     Report filters on ``year`` then prune whole year folders.
     """
-    whole = {"year": "int", "num_instances": "bigint"}
-    schema = ", ".join(f"{c} {whole.get(c, 'string')}" for c in FACT_COLUMNS)
-    return spark.read.schema(schema).parquet(path).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+
+
+def read_fact_folders(spark, paths: list[str]) -> DataFrame:
+    """Read fact rows from folders that hold all their columns; none for no folder."""
+    if not paths:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return spark.read.schema(FACT_SCHEMA).parquet(*paths)
 
 
 def reporter_countries(notifications: DataFrame) -> DataFrame:

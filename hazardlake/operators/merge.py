@@ -23,12 +23,18 @@ only when its measured size is under the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.dates import staged_date
 from hazardlake.schemas import HAZARD_COLUMNS, NOTIFICATION_COLUMNS, NOTIFICATION_TEXT
 
+#: Those of the given ids that may not be used for new rows.
+TakenIds = Callable[[DataFrame], DataFrame]
+
+
 def valid_reference(col: Column) -> Column:
     """A key longer than one character once trailing spaces are removed."""
     return F.length(F.rtrim(col)) > 1
@@ -62,37 +68,27 @@ def upsert_notifications(target: DataFrame, latest: DataFrame) -> DataFrame:
     return kept.select(*NOTIFICATION_COLUMNS).unionByName(latest.select(*NOTIFICATION_COLUMNS))
 
 
-def _new_ids(rows: DataFrame, taken: DataFrame, max_rounds: int = 16) -> DataFrame:
-    """Give ``rows`` (distinct) ids that no row of ``taken`` uses and that
-    are unique among them.
-
-    ``taken`` is the whole current child table, a superset of the rows kept:
-    its ids are read straight from the scan, with no need to recompute which
-    rows stay, and avoiding a replaced row's id costs nothing.
+def _new_ids(rows: DataFrame, taken: TakenIds, max_rounds: int = 16) -> DataFrame:
+    """Give ``rows`` (distinct) ids that are not ``taken`` and that are unique
+    among them.
 
     An id is the 64-bit hash of the row's JSON text (names included, so
     nulls cannot swap places) and a salt.  Ids that clash with a taken id or
     with each other are re-hashed with the next salt, and the check repeats
-    until none clash, so uniqueness is exact.  Only the new rows' ids meet
-    the taken ids, in a semi join; the assigned rows are checkpointed so each
-    round reads them rather than recomputing them.  The same rows always get
-    the same ids, so a replayed merge writes identical tables.
+    until none clash, so uniqueness is exact.  ``taken`` may also name ids that
+    are free: their rows just get others.  The assigned rows are checkpointed,
+    so each round reads them rather than recomputing them.
     """
     content = F.to_json(F.struct(*[F.col(c) for c in rows.columns]))
     assigned = rows.withColumn("_content", content).withColumn(
         "id", F.xxhash64(F.col("_content"), F.lit(0))
     ).checkpoint(eager=True)
-    taken_ids = taken.select("id")
     for salt in range(1, max_rounds + 1):
         new_ids = assigned.select("id")
         dup = new_ids.groupBy("id").count().where(F.col("count") > 1).select("id")
-        # Taken ids probe the (few) new ids, so only the new side is
-        # shuffled or broadcast, never the whole child table.
-        clash = taken_ids.join(new_ids, "id", "left_semi")
-        bad_ids = dup.unionByName(clash)
+        bad_ids = dup.unionByName(taken(new_ids)).distinct().checkpoint(eager=True)
         if bad_ids.isEmpty():
             return assigned.drop("_content")
-        bad_ids = bad_ids.distinct().checkpoint(eager=True)
         good = assigned.join(bad_ids, "id", "left_anti")
         redo = assigned.join(bad_ids, "id", "left_semi").withColumn(
             "id", F.xxhash64(F.col("_content"), F.lit(salt))
@@ -101,6 +97,11 @@ def _new_ids(rows: DataFrame, taken: DataFrame, max_rounds: int = 16) -> DataFra
     raise RuntimeError("could not assign unique child ids")
 
 
+def ids_of(table: DataFrame) -> TakenIds:
+    """Ids that rows of a table have, found by reading its ids."""
+    return lambda ids: table.select("id").join(ids, "id", "left_semi")
+
+
 def _latest_batch_rows(staged: DataFrame, parents: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct staged child rows of each reference's greatest batch, kept
     only where the reference has a merged parent.
@@ -118,12 +119,12 @@ def _latest_batch_rows(staged: DataFrame, parents: DataFrame, columns: list[str]
 
 
 def replace_countries(
-    target: DataFrame, staged: DataFrame, parents: DataFrame, taken: DataFrame | None = None
+    target: DataFrame, staged: DataFrame, parents: DataFrame, taken: TakenIds | None = None
 ) -> DataFrame:
     """New countries table: unstaged references' rows plus latest staged rows.
 
-    ``taken`` holds every id in use when ``target`` is only part of the
-    table (the years a merge rewrites); new ids avoid all of them.
+    ``taken`` finds the ids in use when ``target`` is only part of the table
+    (the years a merge rewrites); new ids avoid all of them.
     """
     staged = staged.select("reference", "country", F.col("role").cast("int"), "batch_id")
     staged_refs = staged.select("reference").distinct()
@@ -132,7 +133,7 @@ def replace_countries(
     )
     fresh = _latest_batch_rows(staged, parents, ["country", "role"])
     return kept.unionByName(
-        _new_ids(fresh, target if taken is None else taken).select("id", "reference", "country", "role")
+        _new_ids(fresh, taken or ids_of(target)).select("id", "reference", "country", "role")
     )
 
 
@@ -148,7 +149,7 @@ def typed_staged_hazards(staged: DataFrame) -> DataFrame:
 
 
 def replace_hazards(
-    target: DataFrame, staged: DataFrame, parents: DataFrame, taken: DataFrame | None = None
+    target: DataFrame, staged: DataFrame, parents: DataFrame, taken: TakenIds | None = None
 ) -> DataFrame:
     """New hazards table: unstaged references' rows plus latest staged rows.
 
@@ -160,7 +161,7 @@ def replace_hazards(
     fresh = _latest_batch_rows(
         typed_staged_hazards(staged), parents, [c for c in HAZARD_COLUMNS if c != "reference"]
     )
-    return kept.unionByName(_new_ids(fresh, target if taken is None else taken).select("id", *HAZARD_COLUMNS))
+    return kept.unionByName(_new_ids(fresh, taken or ids_of(target)).select("id", *HAZARD_COLUMNS))
 
 
 def invalid_staging_dates(stg_notifications: DataFrame, stg_hazards: DataFrame) -> DataFrame:

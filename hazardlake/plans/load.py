@@ -10,6 +10,7 @@ The commit records the batch id, so running a batch again is a no-op.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,12 +104,12 @@ def merge_tables(
     # Every staged child lies in a touched year, and so does its parent.
     parents = store.read_paths("notifications", written).select("reference")
     if "countries" in tables:
-        taken = store.read_paths("countries", current["countries"])
+        taken = partial(store.taken_ids, "countries", current["countries"])
         paths["countries"] = keep["countries"] + store.write_years(
             "countries", M.replace_countries(part["countries"], staged["stg_countries"], parents, taken)
         )
     if "hazards" in tables:
-        taken = store.read_paths("hazards", current["hazards"])
+        taken = partial(store.taken_ids, "hazards", current["hazards"])
         paths["hazards"] = keep["hazards"] + store.write_years(
             "hazards", M.replace_hazards(part["hazards"], staged["stg_hazards"], parents, taken)
         )

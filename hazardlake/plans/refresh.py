@@ -11,20 +11,66 @@ from hazardlake.operators import facts as FT
 from hazardlake.operators import reports as R
 from hazardlake.plans.load import load_between_dates
 from hazardlake.schemas import TARGET_TABLES
-from hazardlake.sources.store import Snapshot, TableStore
+from hazardlake.sources.store import Snapshot, TableStore, folder_year
 
-# The name under which the store publishes the reports' fact table.
+# The name under which the store publishes the reports' fact table, and the
+# names under which it keeps the target folders that those facts come from.
 FACT_TABLE = "facts"
+SOURCES = {name: f"{FACT_TABLE}_of_{name}" for name in TARGET_TABLES}
+# Facts are stored in one folder for each year of their notifications' dates.
+_FOLDER = "fact_year"
+_NO_YEAR = -1
 
 
-def _facts(store: TableStore, snap: Snapshot) -> DataFrame:
-    tables = {name: store.read_paths(name, snap.tables.get(name, [])) for name in TARGET_TABLES}
-    return FT.build_fact_table(tables["notifications"], tables["countries"], tables["hazards"])
+def _facts(store: TableStore, paths: dict[str, list[str]]) -> DataFrame:
+    """Facts of the given target folders, summed per distinct combination."""
+    tables = {name: store.read_paths(name, paths[name]) for name in TARGET_TABLES}
+    facts = FT.build_fact_table(tables["notifications"], tables["countries"], tables["hazards"])
+    return R.sum_facts(facts, _KEYS)
+
+
+_KEYS = [c for c in FT.FACT_COLUMNS if c != "num_instances"]
 
 
 def current_facts(store: TableStore) -> DataFrame:
-    """The published fact table, for the reports to read."""
-    return FT.read_fact_table(store.spark, store.snapshot().tables[FACT_TABLE][0])
+    """The published fact table, for the reports to read: one row for each
+    distinct combination of fact columns, ``num_instances`` counting its facts."""
+    return FT.read_fact_folders(store.spark, store.snapshot().tables.get(FACT_TABLE, []))
+
+
+def refresh_facts(store: TableStore) -> set[int]:
+    """Bring the published facts up to date with the target tables, whatever
+    loads came between.  Returns the years whose facts were written again.
+
+    Only reference years whose target folders have changed since are read: the
+    facts of their old folders are subtracted and those of their new ones
+    added.  Facts that a load leaves alone cancel out, and what remains is
+    added to the stored facts of the years it belongs to.  A first call, or a
+    table that is not stored by year, reads everything.
+    """
+    snap = store.snapshot()
+    now = {name: snap.tables.get(name, []) for name in TARGET_TABLES}
+    then = {name: snap.tables.get(SOURCES[name], []) for name in TARGET_TABLES}
+    touched = {folder_year(p) for name in TARGET_TABLES for p in set(now[name]) ^ set(then[name])}
+    if not touched:
+        return set()
+
+    def part(paths: dict[str, list[str]]) -> dict[str, list[str]]:
+        return {n: [p for p in ps if None in touched or folder_year(p) in touched] for n, ps in paths.items()}
+
+    minus = _facts(store, part(then)).withColumn("num_instances", -F.col("num_instances"))
+    change = R.sum_facts(_facts(store, part(now)).unionByName(minus), _KEYS).where("num_instances != 0").checkpoint()
+    year = F.coalesce("year", F.lit(_NO_YEAR))
+    years = {r[0] for r in change.select(year).distinct().collect()}
+    folders = {int(p.rpartition("=")[2]): p for p in snap.tables.get(FACT_TABLE, [])}
+    stored = FT.read_fact_folders(store.spark, [p for y, p in folders.items() if y in years])
+    facts = R.sum_facts(stored.unionByName(change), _KEYS).where("num_instances > 0")
+    path = store.new_data_path(FACT_TABLE)
+    facts.withColumn(_FOLDER, year).hint("rebalance", _FOLDER).write.partitionBy(_FOLDER).parquet(path)
+    written = {r[0] for r in store.spark.read.schema(f"{_FOLDER} int").parquet(path).distinct().collect()}
+    folders = {y: p for y, p in folders.items() if y not in years} | {y: f"{path}/{_FOLDER}={y}" for y in written}
+    store.commit({FACT_TABLE: list(folders.values()), **{SOURCES[name]: now[name] for name in TARGET_TABLES}}, base=snap)
+    return years
 
 
 def report_totals(facts: DataFrame, years: DataFrame) -> DataFrame:
@@ -50,25 +96,24 @@ def report_totals(facts: DataFrame, years: DataFrame) -> DataFrame:
 def refresh_reports(
     store: TableStore, pages: DataFrame, docs: DataFrame, lo: dt.date | None, hi: dt.date, batch_id: int
 ) -> DataFrame:
-    """Load ``(lo, hi]``, publish the new fact table, and return every report
-    total before and after: ``report, item, total_before, total_after``.
+    """Load ``(lo, hi]``, bring the fact table up to date, and return every
+    report total before and after: ``report, item, total_before, total_after``.
 
     Versions in the store never change, so the totals before the load are read
     from the version that was current then.
     """
-    before = store.snapshot()
-    load_between_dates(store, pages, docs, lo, hi, batch_id)
-    after = store.snapshot()
-    path = store.new_data_path(FACT_TABLE)
-    FT.write_fact_table(_facts(store, after), path)
-    store.commit({FACT_TABLE: [path]}, base=after)
 
-    def totals(facts: DataFrame, snap: Snapshot) -> DataFrame:
+    def totals(snap: Snapshot) -> DataFrame:
         notifications = store.read_paths("notifications", snap.tables.get("notifications", []))
+        facts = FT.read_fact_folders(store.spark, snap.tables.get(FACT_TABLE, []))
         return report_totals(facts, notifications.select(F.year("notification_date").alias("year")))
 
-    old = totals(_facts(store, before), before).withColumnRenamed("total", "total_before")
-    new = totals(current_facts(store), after).withColumnRenamed("total", "total_after")
+    refresh_facts(store)
+    before = store.snapshot()
+    load_between_dates(store, pages, docs, lo, hi, batch_id)
+    refresh_facts(store)
+    old = totals(before).withColumnRenamed("total", "total_before")
+    new = totals(store.snapshot()).withColumnRenamed("total", "total_after")
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy("report", "item")

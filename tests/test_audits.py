@@ -1,11 +1,15 @@
 """Audits of loads and merges, and the refresh of the reports."""
 
 import datetime as dt
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from hazardlake import jobs
 from hazardlake.functions.dates import parse_dmy
 from hazardlake.operators import audits
 from hazardlake.operators import merge as M
+from hazardlake.operators import facts as FT
 from hazardlake.plans import load, refresh
 from hazardlake.schemas import TARGET_TABLES
 from hazardlake.sources.store import TableStore
@@ -56,7 +60,7 @@ def test_refreshed_reports_show_both_sides_of_the_load(spark, small, store_root)
     before = {r.country: r.num_instances for r in jobs.country_totals(spark, small).collect()}
     assert {i: t[0] for (report, i), t in totals.items() if report == "country" and t[0]} == before
     assert any(b != a for b, a in totals.values())
-    by_year = refresh.current_facts(store).groupBy("year").count().collect()
+    by_year = refresh.current_facts(store).groupBy("year").agg(F.sum("num_instances")).collect()
     assert totals["year", "2020"][1] == dict(by_year)[2020]
     again = refresh.refresh_reports(*args).collect()
     assert {(r.report, r.item): r.total_after for r in again} == {k: a for k, (_, a) in totals.items() if a}
@@ -79,3 +83,36 @@ def test_a_merge_reads_only_the_years_of_its_batch(spark, small, store_root, mon
     _, before, after = load.merge_tables(store, one_year)
     assert read and all(p.endswith("ref_year=2020") for p in read)
     assert after["notifications"] == TableStore(spark, store_root).read("notifications").count() == before["notifications"]
+
+
+def test_facts_follow_the_loads_by_changed_years(spark, small, store_root, monkeypatch):
+    store = TableStore(spark, store_root)
+    staged = {n: read_table(spark, small, n) for n in ("stg_notifications", "stg_countries", "stg_hazards")}
+    given = {t: read_table(spark, small, t) for t in TARGET_TABLES}
+    store.commit({t: store.write_years(t, df) for t, df in given.items()})
+
+    def rebuilt():
+        facts = FT.build_fact_table(*[store.read(t) for t in ("notifications", "countries", "hazards")])
+        return Counter(tuple(r) for r in facts.drop("num_instances").collect())
+
+    def published():
+        rows = refresh.current_facts(store).select(*[c for c in FT.FACT_COLUMNS if c != "num_instances"], "num_instances").collect()
+        assert len({tuple(r)[:-1] for r in rows}) == len(rows)
+        return Counter({tuple(r)[:-1]: r.num_instances for r in rows})
+
+    refresh.refresh_facts(store)
+    assert published() == rebuilt()
+    assert refresh.refresh_facts(store) == set()
+    read, read_paths = [], store.read_paths
+    monkeypatch.setattr(store, "read_paths", lambda name, paths: read.extend(paths) or read_paths(name, paths))
+    # Two loads before the next refresh; some dates move to another year.
+    load.merge_tables(store, {n: df.where("reference like '2019%'") for n, df in staged.items()})
+    moved = F.regexp_replace("notification_date", "20(2[0-9])$", "2003")
+    later = {n: df.where("reference like '2020%'") for n, df in staged.items()}
+    later["stg_notifications"] = later["stg_notifications"].withColumn("notification_date", moved)
+    load.merge_tables(store, later)
+    del read[:]
+    years = refresh.refresh_facts(store)
+    assert 2003 in years and len(years) < 8
+    assert read and {p.rpartition("=")[2] for p in read} == {"2019", "2020"}
+    assert published() == rebuilt()
