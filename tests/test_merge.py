@@ -165,7 +165,7 @@ def test_clashing_ids_are_rehashed(spark):
     first = rows.select(F.xxhash64(F.to_json(F.struct(*rows.columns)), F.lit(0)).alias("id"))
     # Every first-round id is already taken, so each row must be re-hashed.
     taken = first.unionByName(spark.createDataFrame([(123,)], "id bigint"))
-    out = M._new_ids(rows, taken).collect()
+    out = M._new_ids(rows, M.ids_of(taken)).collect()
     ids = [r["id"] for r in out]
     assert len(set(ids)) == 3
     assert not set(ids) & {r["id"] for r in taken.collect()}
