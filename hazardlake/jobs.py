@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.operators import audits as A
+from hazardlake.operators import country_names as CN
 from hazardlake.operators import facts as FT
+from hazardlake.operators import history as H
 from hazardlake.operators import indicators as I
 from hazardlake.operators import listing as L
 from hazardlake.operators import merge as M
 from hazardlake.operators import regression as G
 from hazardlake.operators import reports as R
+from hazardlake.operators import surveillance as SV
 from hazardlake.plans import dashboard as DB
 from hazardlake.plans import load as LD
 from hazardlake.plans import refresh as RF
@@ -100,6 +103,17 @@ def country_profile_youth(spark, folder):
     return _profile(spark, folder, YOUTH_SMOKING)
 
 
+def country_mapping(spark, folder):
+    return CN.country_mapping(
+        *[_t(spark, folder, n) for n in ("notifications", "countries", "gdp", "tobacco_indicators")]
+    )
+
+
+def country_year_panel(spark, folder):
+    tables = [_t(spark, folder, n) for n in ("notifications", "gdp", "tobacco_indicators")]
+    return CN.country_year_panel(*tables, country_mapping(spark, folder).checkpoint())
+
+
 def country_means(spark, folder):
     return I.country_means(_profile(spark, folder))
 
@@ -291,6 +305,10 @@ def merge_changes(spark, folder):
     return A.merge_changes(_t(spark, folder, "notifications"), latest_staged_notifications(spark, folder))
 
 
+def notification_history(spark, folder):
+    return H.notification_history(_t(spark, folder, "notifications"), _t(spark, folder, "stg_notifications"))
+
+
 def backfill_monthly(spark, folder, lo=dt.date(1997, 1, 1), hi=dt.date(2006, 12, 31), batch_id=1):
     store = _store(spark, folder, "backfill")
     return LD.backfill_monthly(
@@ -384,6 +402,37 @@ def rising_hazards(spark, folder):
     return R.rising_hazards(*[_t(spark, folder, n) for n in ("notifications", "countries", "hazards")])
 
 
+def report_cube(spark, folder):
+    """Write the totals for every choice of filters, and read them back."""
+    path = scratch_location(spark, "report-cube")
+    R.report_cube(_facts(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _surveyed(spark, folder):
+    return [_t(spark, folder, n) for n in ("notifications", "hazards", "countries")]
+
+
+def import_control_list(spark, folder):
+    return SV.import_control_list(*_surveyed(spark, folder))
+
+
+def outbreaks(spark, folder):
+    return SV.outbreaks(*_surveyed(spark, folder))
+
+
+def trade_routes(spark, folder):
+    return SV.trade_routes(_t(spark, folder, "countries"))
+
+
+def result_levels(spark, folder):
+    return SV.result_levels(_t(spark, folder, "hazards"))
+
+
+def notification_forecast(spark, folder):
+    return SV.notification_forecast(_t(spark, folder, "notifications"), _t(spark, folder, "hazards"))
+
+
 def countries_above_threshold(spark, folder, threshold=50):
     return R.countries_above(country_totals(spark, folder), threshold)
 

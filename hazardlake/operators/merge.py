@@ -40,17 +40,23 @@ def valid_reference(col: Column) -> Column:
     return F.length(F.rtrim(col)) > 1
 
 
-def latest_staged_notifications(staged: DataFrame) -> DataFrame:
-    """One typed, valid row per staged reference: its latest version."""
+def typed_staged_notifications(staged: DataFrame) -> DataFrame:
+    """Staged versions that may be loaded, with typed dates: none with a short
+    reference or an invalid date."""
     nd, nd_bad = staged_date(F.col("notification_date"))
     lu, lu_bad = staged_date(F.col("last_update"))
-    typed = staged.where(valid_reference(F.col("reference"))).select(
+    return staged.where(valid_reference(F.col("reference"))).select(
         *[F.col(c) for c in NOTIFICATION_TEXT],
         nd.alias("notification_date"),
         lu.alias("last_update"),
         "batch_id",
         (nd_bad | lu_bad).alias("_refused"),
-    ).where(~F.col("_refused"))
+    ).where(~F.col("_refused")).drop("_refused")
+
+
+def latest_staged_notifications(staged: DataFrame) -> DataFrame:
+    """One typed, valid row per staged reference: its latest version."""
+    typed = typed_staged_notifications(staged)
     order = ["last_update", "batch_id", "subject"] + [
         c for c in NOTIFICATION_COLUMNS if c not in ("reference", "last_update", "subject")
     ]

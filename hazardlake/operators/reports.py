@@ -239,3 +239,29 @@ def options(values: DataFrame, column: str) -> DataFrame:
     both = allrow.unionByName(distinct)
     w = Window.orderBy(F.col("ord").asc(), F.col(column).asc_nulls_first())
     return both.withColumn("position", F.row_number().over(w))
+
+
+CUBE_KEYS = ["country", "notification_category", "hazard_category"]
+
+
+def report_cube(facts: DataFrame) -> DataFrame:
+    """Totals for every choice of the dashboard's filters.
+
+    Returns ``role, year``, the columns of ``CUBE_KEYS`` and ``num_instances``.
+    A null key means no filter on it: all facts count, also those without a
+    value.  Any other key counts the facts that have exactly this value.
+
+    Facts are summed per distinct combination before they are counted once for
+    each role and choice of filters.
+    """
+    sources = {role: source or "country" for role, source in ROLES.items()}
+    summed = sum_facts(
+        facts.where("year is not null"), ["year", *sources.values(), "notification_category", "hazard_category"]
+    )
+    roles = F.array(*[F.struct(F.lit(r).alias("role"), F.col(c).alias("country")) for r, c in sources.items()])
+    viewed = summed.select("year", F.inline(roles), "notification_category", "hazard_category", "num_instances")
+    base = sum_facts(viewed, ["role", "year", *CUBE_KEYS])
+    # Each key appears as its value and as no filter; a null value only as the latter.
+    for key in CUBE_KEYS:
+        base = base.withColumn(key, F.explode(F.array_distinct(F.array(F.col(key), F.lit(None)))))
+    return sum_facts(base, ["role", "year", *CUBE_KEYS])

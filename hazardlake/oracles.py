@@ -59,6 +59,11 @@ ORACLES: dict[str, tuple[str, tuple[str, str] | None]] = {
     "merge_changes": ("operators", STAGED),
     "country_coverage": ("operators", None),
     "rising_hazards": ("operators", None),
+    "notification_history": ("operators", STAGED),
+    "report_cube": ("operators", FACTS),
+    "import_control_list": ("operators", None),
+    "outbreaks": ("operators", None),
+    "trade_routes": ("operators", None),
     "merge_staging": ("plans", STAGED),
     "staging_refusals": ("sources", None),
     "listing_references": ("sources", LISTING),
