@@ -13,11 +13,15 @@ words are hashed by doubling: hashes of pairs make those of fours, and so on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words of a run whose hash may become a fingerprint.
 GRAM = 8
+#: Bits of the map that finds where items shorter than a window may begin.
+BITS = 1 << 18
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: What separates words: ASCII characters other than letters and digits.
@@ -102,11 +106,106 @@ def _windows(df: DataFrame, span: int) -> DataFrame:
     )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.union(part)
-    return out
+def _short_items(bench: DataFrame, span: int) -> DataFrame:
+    """Items with fewer than ``span`` words, but not none: the hash of all their
+    words, and as fingerprint that of their first ``power`` words, the greatest
+    power of two that they have."""
+    powers = [1 << i for i in range((span - 1).bit_length()) if 1 << i < span]
+    bench = _with_runs(bench.withColumn("size", F.size("run1")).where(F.col("size").between(1, span - 1)), powers)
+    power, first = F.lit(1), F.get("run1", F.lit(0))
+    for p in powers[1:]:
+        power = F.when(F.col("size") >= p, p).otherwise(power)
+        first = F.when(F.col("size") >= p, F.get(f"run{p}", F.lit(0))).otherwise(first)
+    return bench.select(
+        "item", "size", power.alias("power"), first.alias("fingerprint"), F.xxhash64("run1").alias("whole")
+    )
+
+
+def _beginnings(short: DataFrame) -> tuple[list[int], Callable[[Column], Column]]:
+    """The powers of short items, and a test that all their fingerprints pass
+    and few others do.
+
+    The last bits of fingerprints are set in a bitmap of fixed size, so what
+    the driver collects does not grow with the items.
+    """
+    code = F.pmod("fingerprint", F.lit(BITS))
+    set_bits = short.select(F.floor(code / 64).alias("place"), (code % 64).cast("int").alias("bit"))
+    rows = dict(set_bits.groupBy("place").agg(F.expr("bit_or(shiftleft(1L, bit))")).collect())
+    bitmap = F.split(F.lit(",".join(str(rows.get(i, 0)) for i in range(BITS // 64))), ",").cast("array<bigint>")
+
+    def passes(value: Column) -> Column:
+        code = F.pmod(value, F.lit(BITS))
+        return F.getbit(F.get(bitmap, F.floor(code / 64).cast("int")), (code % 64).cast("int")) == 1
+
+    return sorted(r["power"] for r in short.select("power").distinct().collect()), passes
+
+
+def _hits(
+    documents: DataFrame, items: DataFrame, id_col: str, item_col: str, text_col: str, span: int
+) -> tuple[DataFrame, DataFrame]:
+    """Where documents repeat items, and which items.
+
+    The first result has ``doc, place, span, items``, a row per place, where
+    ``items`` numbers a set of items; the second has the items of each set.  So
+    a passage that many items share is found once in a document.
+    """
+    bench = items.select(F.col(item_col).alias("item"), _hashed(exact_words(F.col(text_col))).alias("run1"))
+    loose = items.select(F.lit(0).alias("item"), _hashed(_loose_words(F.col(text_col))).alias("run1"))
+    docs = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+
+    # Lower-casing every letter is faster than only A to Z and keeps equal
+    # words equal, so this first look finds all documents that may have hits.
+    look = docs.select("doc", _hashed(_loose_words(F.col("text"))).alias("run1")).where(F.size("run1") > 0)
+    look = _with_fingerprints(look, span)
+    long = _with_fingerprints(loose.where(F.size("run1") >= span), span).select(F.explode("least").alias("fingerprint"))
+    short = _short_items(loose, span).checkpoint()
+    powers, passes = _beginnings(short)
+    seen = F.col("least")
+    if powers:
+        look = _with_runs(look, powers)
+        seen = F.concat(seen, F.filter(F.concat(*[f"run{p}" for p in powers]), passes))
+    wanted = long.withColumn("long", F.lit(True)).union(short.select("fingerprint", F.lit(False)))
+    met = (
+        look.select("doc", F.explode(F.array_distinct(seen)).alias("fingerprint"))
+        .join(wanted.groupBy("fingerprint").agg(F.max("long").alias("long"), F.min("long").alias("all")), "fingerprint")
+        .groupBy("doc")
+        .agg(F.max("long").alias("long"), (~F.min("all")).alias("short"))
+        .checkpoint()
+    )
+
+    again = docs.join(met, "doc").select("doc", "long", "short", _hashed(exact_words(F.col("text"))).alias("run1"))
+    windows = _windows(bench, span).select("item", F.col("span").alias("size"), "fingerprint", "whole")
+    known = (
+        windows.unionByName(_short_items(bench, span).drop("power"))
+        .groupBy("size", "fingerprint", "whole")
+        .agg(F.array_sort(F.collect_set("item")).alias("members"))
+        .withColumn("items", F.xxhash64("members"))
+        .checkpoint()
+    )
+    # A row per distinct window, however many items have it.
+    keys = known.select("size", "fingerprint", "whole", "items")
+    hits = _windows(again.where("long").drop("long", "short"), span).join(
+        keys.where(F.col("size") == span), ["fingerprint", "whole"]
+    )
+    hits = hits.select("doc", "place", F.col("size").alias("span"), "items")
+    if powers:
+        _, passes = _beginnings(_short_items(bench, span))
+        placed = [
+            F.filter(
+                F.transform(f"run{p}", lambda run, i: F.struct(i.alias("place"), run.alias("fingerprint"))),
+                lambda at: passes(at["fingerprint"]),
+            )
+            for p in powers
+        ]
+        places = _with_runs(again.where("short"), powers).select("doc", "run1", F.explode(F.concat(*placed)).alias("at"))
+        places = places.select(
+            "doc", "at.*", F.slice("run1", F.col("at.place") + 1, F.lit(span - 1)).alias("words")
+        )
+        found = places.join(keys.where(F.col("size") < span), "fingerprint").where(
+            (F.size("words") >= F.col("size")) & (F.xxhash64(F.slice("words", F.lit(1), F.col("size"))) == F.col("whole"))
+        )
+        hits = hits.union(found.select("doc", "place", "size", "items"))
+    return hits, known.select("items", "members").distinct()
 
 
 def shared_spans(
@@ -124,36 +223,25 @@ def shared_spans(
     ``span`` (words), a row per document, item and place.  Null and empty texts
     share nothing, and other columns are not read.
     """
-    bench = items.select(F.col(item_col).alias("item"), _hashed(exact_words(F.col(text_col))).alias("run1"))
-    loose = items.select(_hashed(_loose_words(F.col(text_col))).alias("run1"))
-    docs = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    # At most span - 1 lengths of short items, and the span itself.
-    short = bench.where(F.size("run1").between(1, span - 1)).select(F.size("run1").alias("n"))
-    spans = [span, *sorted(r["n"] for r in short.distinct().collect())]
-
-    # Lower-casing every letter is faster than only A to Z and keeps equal
-    # words equal, so this first look finds all documents that may have hits.
-    look = docs.select("doc", _hashed(_loose_words(F.col("text"))).alias("run1"))
-    seen = []
-    for n in spans:
-        mine = loose.where(F.size("run1") >= span if n == span else F.size("run1") == n)
-        theirs = _with_fingerprints(mine, n).select(F.explode("least").alias("fingerprint")).distinct()
-        kept = _with_fingerprints(look.where(F.size("run1") >= n), n)
-        kept = kept.select("doc", F.explode(F.array_distinct("least")).alias("fingerprint"))
-        seen.append(kept.join(theirs, "fingerprint").select("doc"))
-    met = _union(seen).distinct().checkpoint()
-
-    again = docs.join(met, "doc").select("doc", _hashed(exact_words(F.col("text"))).alias("run1"))
-    hits = []
-    for n in spans:
-        mine = bench.where(F.size("run1") >= span if n == span else F.size("run1") == n)
-        theirs = _windows(mine, n).select("item", "fingerprint", "whole").distinct()
-        hits.append(_windows(again, n).join(theirs, ["fingerprint", "whole"]))
-    return _union([h.select("doc", "item", "place", "span") for h in hits]).toDF(
+    hits, sets = _hits(documents, items, id_col, item_col, text_col, span)
+    return hits.join(sets, "items").select("doc", F.explode("members"), "place", "span").toDF(
         id_col, item_col, "place", "span"
     )
 
 
+def documents_with_hits(
+    documents: DataFrame,
+    items: DataFrame,
+    id_col: str = "doc_id",
+    item_col: str = "item_id",
+    text_col: str = "text",
+    span: int = 10,
+) -> DataFrame:
+    """The distinct ids of documents with shared spans (see ``shared_spans``)."""
+    hits, _ = _hits(documents, items, id_col, item_col, text_col, span)
+    return hits.select(F.col("doc").alias(id_col)).distinct()
+
+
 def contamination(
     documents: DataFrame,
     items: DataFrame,
@@ -167,23 +255,32 @@ def contamination(
     Returns one row per document: ``id_col``, ``n_words``, ``n_hit`` (words
     inside any shared span), and ``items`` (the sorted ids, as strings, of the
     items with shared spans; empty for a clean document).  See
-    ``shared_spans`` for what is shared.  A document without an id is never hit.
+    ``shared_spans`` for what is shared.  Each row is judged by its own text,
+    also if its id is missing or repeated.
     """
-    found = shared_spans(documents, items, id_col, item_col, text_col, span)
-    # Words are counted per place first: many items may share one passage.
+    key = F.unhex(F.md5(F.concat_ws("\n", F.col(id_col).cast("string"), F.col(text_col))))
+    keyed = documents.select(key.alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    bench = items.select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
+    found, sets = _hits(keyed, bench, "key", "item", "text", span)
     covered = F.flatten(
         F.transform(F.collect_set(F.struct("place", "span")), lambda s: F.sequence(s.place, s.place + s.span - 1))
     )
-    per_doc = found.groupBy(F.col(id_col).alias("doc")).agg(
+    per_doc = found.groupBy(F.col("doc").alias("key")).agg(
         F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
-        F.array_sort(F.collect_set(F.col(item_col).cast("string"))).alias("items"),
+        F.array_sort(F.collect_set("items")).alias("sets"),
     )
-    counted = documents.select(
-        F.col(id_col).alias("doc"), F.size(words(F.col(text_col))).cast("long").alias("n_words")
+    # Items are listed once for all documents with the same sets of them.
+    listed = (
+        per_doc.select("sets", F.explode("sets").alias("items"))
+        .distinct()
+        .join(sets, "items")
+        .groupBy("sets")
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("members"))).cast("array<string>")).alias("found"))
     )
-    return counted.join(per_doc, "doc", "left").select(
-        F.col("doc").alias(id_col),
+    counted = keyed.select("key", "id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    return counted.join(per_doc.join(listed, "sets").drop("sets"), "key", "left").select(
+        F.col("id").alias(id_col),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("found", F.array().cast("array<string>")).alias("items"),
     )

@@ -25,14 +25,25 @@ from pyspark.sql import functions as F
 
 from hazardlake.llm.columns import bounded_sample
 
-#: Markup, comments and declarations; quoted attribute values may hold ">".
+#: Comments, declarations and tags.  A quote matters only behind an equals sign,
+#: and what is never closed reaches to the end, so no text is read twice.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/[^a-zA-Z])[^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)"
+    r"((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)",
+    re.S,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME_PART = re.compile(r"[a-zA-Z]+")
-#: Elements whose content is not text of the page.
-UNREAD = {"script", "style", "title", "template", "textarea", "iframe", "noscript", "svg", "object"}
+#: Parts of a class that say what its element has or lacks, not what it is.
+_MODIFIERS = {"no", "not", "has", "with", "without", "is", "enabled", "disabled"}
+#: Elements whose content is not text of the page.  Without an end tag, the
+#: first ones reach to the end of the page, and the others are passed over.
+RAW = {"script", "style", "title", "textarea", "iframe"}
+UNREAD = RAW | {"template", "noscript", "svg", "object"}
+_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I) for tag in UNREAD}
+#: Elements that may be open at once; deeper ones are read as their neighbours.
+DEPTH = 512
 #: Elements inside a line of text; all others separate blocks.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp"
@@ -62,6 +73,18 @@ class Block:
     linked: float = 0.0
 
 
+def own_names(tag: str, attributes: str) -> tuple[str, ...]:
+    """The tag, and the parts of the names that describe its element.  Names of
+    the whole page, and what an element merely has, do not."""
+    names = [f"<{tag}>"]
+    if attributes and tag not in ("html", "body"):
+        for name in " ".join(map("".join, _NAMED.findall(attributes))).split():
+            parts = [p.lower() for p in _NAME_PART.findall(name)]
+            if not _MODIFIERS.intersection(parts):
+                names += parts
+    return tuple(names)
+
+
 def page_blocks(html: str) -> list[Block]:
     """Text blocks of a page in order, with character references decoded and
     white space turned into single spaces.  Broken markup is read as far as it
@@ -71,19 +94,24 @@ def page_blocks(html: str) -> list[Block]:
     names: list[tuple[str, ...]] = []
     pieces: list[str] = []
     linked, in_link, at = 0, 0, 0
+    path: tuple[str, ...] | None = None
+    endless: set[str] = set()
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, path
         if pieces:
             raw = "".join(pieces)
             text = " ".join((entities.unescape(raw) if "&" in raw else raw).split())
             if text:
-                path = tuple(n for own in names for n in own)
+                if path is None:
+                    path = tuple(n for own in names for n in own)
                 blocks.append(Block(path, text, min(1.0, linked / max(1, len(raw)))))
         pieces.clear()
         linked = 0
 
     def close(count: int) -> None:
+        nonlocal path
+        path = None
         del open_tags[count:], names[count:]
 
     found = _MARKUP.search(html)
@@ -94,9 +122,12 @@ def page_blocks(html: str) -> list[Block]:
         at = found.end()
         ends, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
         if tag in UNREAD:
-            if not ends and not attributes.endswith("/"):
-                last = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-                at = last.end() if last else len(html)
+            if not ends and tag not in endless and (tag in RAW or not attributes.endswith("/")):
+                last = _ENDS[tag].search(html, at)
+                if last or tag in RAW:
+                    at = last.end() if last else len(html)
+                else:
+                    endless.add(tag)
         elif tag == "a":
             in_link = 0 if ends else 1
         elif tag and tag not in INLINE:
@@ -109,11 +140,10 @@ def page_blocks(html: str) -> list[Block]:
                     close(len(open_tags) - 1)
                 if tag in _ENDS_P and "p" in open_tags:
                     close(len(open_tags) - 1 - open_tags[::-1].index("p"))
-                if tag not in VOID:
+                if tag not in VOID and len(open_tags) < DEPTH:
+                    path = None
                     open_tags.append(tag)
-                    named = _NAMED.findall(attributes) if attributes else ()
-                    parts = [p.lower() for n in named for p in _NAME_PART.findall("".join(n))]
-                    names.append((f"<{tag}>", *parts))
+                    names.append(own_names(tag, attributes))
         found = _MARKUP.search(html, at)
     if at < len(html):
         pieces.append(html[at:])

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hazardlake.llm.contamination import contamination, shared_spans
+from hazardlake.llm.contamination import contamination, documents_with_hits, shared_spans
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -60,3 +60,14 @@ def test_empty_tables_share_nothing(spark):
     none = docs.select(F.col("doc_id").alias("item_id"), "text").limit(0)
     assert [tuple(r) for r in contamination(docs, none).collect()] == [(1, 3, 0, [])]
     assert shared_spans(docs.limit(0), none).collect() == []
+
+
+def test_rows_with_missing_and_repeated_ids(spark):
+    docs = spark.createDataFrame(
+        [(1, "one two three four"), (1, "zero one two three"), (1, "else"), (None, "two three"), (None, None)],
+        "doc_id long, text string",
+    )
+    items = spark.createDataFrame([(5, "One two"), (6, "one TWO"), (7, "four")], "item_id long, text string")
+    got = sorted((r.n_words, r.n_hit, r["items"]) for r in contamination(docs, items).collect())
+    assert got == [(0, 0, []), (1, 0, []), (2, 0, []), (4, 2, ["5", "6"]), (4, 3, ["5", "6", "7"])]
+    assert documents_with_hits(docs, items, "text").count() == 2
