@@ -57,8 +57,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that share ten consecutive words with a benchmark item,
     whether or not they have an id."""
     keyed = docs.withColumn("_key", _text_digest())
-    spans = contamination.shared_spans(keyed, read_table(spark, sf_dir, "benchmark"), "_key", span=10)
-    return keyed.join(spans.select("_key").distinct(), "_key", "left_anti").select(docs.columns)
+    hit = contamination.documents_with_hits(keyed, read_table(spark, sf_dir, "benchmark"), "_key", span=10)
+    return keyed.join(hit, "_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
