@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 WIDTH_BITS = 12
 WIDTH = 1 << WIDTH_BITS
 
+#: Letters, and numbers that are not made of digits, such as fractions.
 _LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters separate words.
 _WORDS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -46,6 +47,10 @@ def ngram_counts(text: str) -> np.ndarray:
     return counts
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``centroids`` has one row per centroid; ``owners`` gives each one's
@@ -178,7 +183,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
         values = [t or "" for t in texts.to_pylist()]
         lang = np.full(len(values), UNDETERMINED, object)
         score, accepted = np.zeros(len(values)), np.zeros(len(values), bool)
-        lettered = np.array([bool(_LETTER.search(t)) for t in values], bool)
+        lettered = np.array([has_letter(t) for t in values], bool)
         if lettered.any() and model.languages:
             owner, cosine, near = model.predict([t for t, x in zip(values, lettered) if x])
             lang[lettered] = np.array(model.languages, object)[owner]

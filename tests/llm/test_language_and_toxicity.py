@@ -86,3 +86,8 @@ def test_bounded_sample_takes_small_groups_whole(spark):
     counts = {r.kind: r["count"] for r in bounded_sample(rows, "id", 500, ["kind"]).groupBy("kind").count().collect()}
     assert counts["few"] == 20
     assert 400 < counts["many"] < 600
+
+
+def test_fractions_and_circled_numbers_are_no_letters():
+    assert not any(map(language.has_letter, ["", "½ ² ① 12 _ 三"[:-1], "Ⅷ", "٣"]))
+    assert all(map(language.has_letter, ["½ a", "é", "三", "ª"]))
