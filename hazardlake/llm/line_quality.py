@@ -87,23 +87,50 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(top, axis) + np.log(np.exp(values - top).sum(axis=axis))
 
 
+def splice(host: np.ndarray, guest: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Lines of one text with one to three runs of another's set between them,
+    each of one to four lines, and which lines are the other's."""
+    cuts = np.sort(rng.integers(0, len(host) + 1, rng.integers(1, 4)))
+    lines, strange = [], []
+    for part in np.split(host, cuts):
+        if strange:
+            start = rng.integers(len(guest))
+            run = guest[start : start + rng.integers(1, 5)]
+            lines.append(run)
+            strange.append(np.ones(len(run), bool))
+        lines.append(part)
+        strange.append(np.zeros(len(part), bool))
+    return np.concatenate(lines), np.concatenate(strange)
+
+
 def fit_lines(texts: list[TextCounts], labels: list[int], steps: int = 120) -> LineModel:
-    """Fit by gradient ascent on the likelihood of the line labels, where all
-    lines of a text have the text's label.  Without texts of both labels, every
-    line counts as content."""
-    pairs = [(t, y) for t, y in zip(texts, labels) if len(t.lines)]
+    """Fit by gradient ascent on the likelihood of the line labels.
+
+    All lines of a text have the text's label.  So that the model also learns
+    how labels change within a text, every text is given a second time with
+    runs of lines of the other label spliced in.  Without texts of both labels,
+    every line counts as content."""
+    whole = [(t.lines, y) for t, y in zip(texts, labels) if len(t.lines)]
     emit, follow = np.zeros((FEATURES, 2)), np.zeros((2, 2))
-    if len({y for _, y in pairs}) < 2:
+    if len({y for _, y in whole}) < 2:
         emit[-1, CONTENT] = 1
         return LineModel(emit, follow)
-    longest = max(len(t.lines) for t, _ in pairs)
+    rng = np.random.default_rng(11)
+    guests = [[lines for lines, own in whole if own != y] for y in (BOILERPLATE, CONTENT)]
+    pairs = [(lines, np.full(len(lines), y)) for lines, y in whole]
+    for host, y in whole:
+        lines, strange = splice(host, guests[y][rng.integers(len(guests[y]))], rng)
+        pairs.append((lines, np.where(strange, 1 - y, y)))
+    longest = max(len(lines) for lines, _ in pairs)
     x = np.zeros((longest, len(pairs), FEATURES))
-    for i, (text, _) in enumerate(pairs):
-        x[: len(text.lines), i] = line_features(text.lines)
+    wanted = np.zeros((longest, len(pairs), 2))
+    for i, (lines, own) in enumerate(pairs):
+        x[: len(lines), i] = line_features(lines)
+        wanted[: len(lines), i] = np.eye(2)[own]
     real = x[:, :, -1] > 0
-    truth = np.array([y for _, y in pairs])
-    each = (1 / np.bincount(truth, minlength=2))[truth] / 2
-    wanted = np.eye(2)[truth]
+    hosts = np.array([y for _, y in whole] * 2)
+    each = (1 / np.bincount(hosts, minlength=2))[hosts] / 2
+    changes = np.einsum("tnj,tnk->tnjk", wanted[:-1], wanted[1:])
     moments = [np.full_like(emit, 1e-6), np.full_like(follow, 1e-6)]
     for _ in range(steps):
         score = x @ emit
@@ -119,12 +146,11 @@ def fit_lines(texts: list[TextCounts], labels: list[int], steps: int = 120) -> L
         total = _log_sum(ahead[-1], 1)
         share = np.exp(ahead + behind - total[:, None]) * real[:, :, None]
         lines = each / real.sum(axis=0)
-        up_emit = np.einsum("tnf,tnk,n->fk", x, wanted * real[:, :, None] - share, lines, optimize=True)
+        up_emit = np.einsum("tnf,tnk,n->fk", x, wanted - share, lines, optimize=True)
         both = np.exp(
             ahead[:-1, :, :, None] + follow + (score[1:] + behind[1:])[:, :, None, :] - total[:, None, None]
         ) * real[1:, :, None, None]
-        seen = np.einsum("nj,nk,tn->tnjk", wanted, wanted, real[1:].astype(float), optimize=True)
-        up_follow = np.einsum("tnjk,n->jk", seen - both, lines, optimize=True)
+        up_follow = np.einsum("tnjk,n->jk", changes - both, lines, optimize=True)
         for values, moment, up in ((emit, moments[0], up_emit), (follow, moments[1], up_follow)):
             up = up - 1e-4 * values
             moment *= 0.95

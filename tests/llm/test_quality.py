@@ -54,6 +54,16 @@ def test_line_labels_and_counts(spark, corpus):
         assert row.lines.n_repeat_words == naive_repeats(text)
 
 
+def test_single_lines_of_another_kind_are_found(corpus):
+    rows = sorted(corpus.collect())
+    model = line_quality.fit_lines([count_text(r.text.encode()) for r in rows[:160]], [r.quality for r in rows[:160]])
+    shouts = [r.text.split("\n")[0] for r in rows[160:] if not r.quality]
+    for place, (good, shout) in enumerate(zip([r.text.split("\n") for r in rows[160:] if r.quality], shouts)):
+        at = place % (len(good) + 1)
+        labels = model.label([count_text("\n".join([*good[:at], shout, *good[at:]]).encode())])[0]
+        assert labels.tolist() == [int(i != at) for i in range(len(good) + 1)]
+
+
 def test_viterbi_equals_all_paths():
     rng = np.random.default_rng(1)
     model = line_quality.LineModel(rng.normal(size=(line_quality.FEATURES, 2)), rng.normal(size=(2, 2)))
