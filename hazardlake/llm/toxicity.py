@@ -5,7 +5,8 @@ its first letters, which inflected forms share.  Filters of several widths run
 over the words, the greatest response of each filter in the text is kept, and
 a weighted sum of these is the text's logit.  The model is trained here, in
 numpy.  The threshold is calibrated by language, which is itself predicted from
-the text.
+the text.  The greatest response grows with the number of words, so the
+threshold of long texts is raised by a margin found on such texts.
 """
 
 from __future__ import annotations
@@ -56,6 +57,8 @@ class ToxicityModel:
     intercept: float
     languages: LanguageModel
     offsets: np.ndarray
+    long_from: int = 0
+    long_margin: float = 0.0
 
     def responses(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Greatest response of each filter over the words of one text, and
@@ -74,6 +77,11 @@ class ToxicityModel:
     def logit(self, pooled: np.ndarray) -> np.ndarray:
         return np.maximum(pooled + self.bias, 0) @ self.weights + self.intercept
 
+    def thresholds(self, texts: list[str | None]) -> np.ndarray:
+        """The logit from which each text counts as toxic."""
+        owner = self.languages.predict([t or "" for t in texts])[0] if self.languages.languages else -1
+        return self.offsets[owner] + self.long_margin * np.array([len(t or "") > self.long_from for t in texts])
+
 
 class _Lookup(dict):
     """Rows of distinct words, in the order in which they were first seen."""
@@ -219,6 +227,15 @@ def fit_texts(texts: list[str], toxic: list[int], langs: list[str | None], epoch
     return model
 
 
+def calibrate_long_texts(model: ToxicityModel, texts: list[str], toxic: list[int], long_from: int) -> None:
+    """Find the margin of texts over ``long_from`` characters on given ones,
+    unseen in training.  With under five of either label it stays zero."""
+    labels = np.array(toxic, np.int64)
+    if min(labels.sum(), (1 - labels).sum()) >= 5:
+        logits = text_logits(model, texts) - model.thresholds(texts)
+        model.long_from, model.long_margin = long_from, _best_threshold(logits, labels)
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -232,9 +249,10 @@ def fit_toxicity_model(
     """Fit a model on a bounded sample of labelled documents.
 
     About ``per_label`` labelled rows of each label are chosen by a hash of
-    the id; those whose text has over ``longest`` characters are left out, so
-    that the sample fits in the memory of one process.  The language column
-    only guides the calibration; no score reads it.
+    the id.  Those whose text has over ``longest`` characters only calibrate
+    the threshold of such texts; those with over ten times as many are left
+    out, so that the sample fits in the memory of one process.  The language
+    column only guides the calibration; no score reads it.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(
         "id is not null and label in (0, 1)"
@@ -242,11 +260,15 @@ def fit_toxicity_model(
     chosen = bounded_sample(marked, "id", per_label, ["label"])
     texts = documents.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
-    ).where(F.length("text") <= longest)
+    ).where(F.length("text") <= 10 * longest)
     # The choice has at most a few thousand ids, whatever the corpus.
     rows = texts.join(F.broadcast(chosen), "id").collect()
     rows.sort(key=lambda r: (str(r["id"]), r["text"]))
-    return fit_texts([r["text"] for r in rows], [r["label"] for r in rows], [r["lang"] for r in rows])
+    short = [r for r in rows if len(r["text"]) <= longest]
+    long = [r for r in rows if len(r["text"]) > longest]
+    model = fit_texts([r["text"] for r in short], [r["label"] for r in short], [r["lang"] for r in short])
+    calibrate_long_texts(model, [r["text"] for r in long], [r["label"] for r in long], longest)
+    return model
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -260,11 +282,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         out = np.zeros(len(values))
         for start in range(0, len(values), 256):
             part = values[start : start + 256]
-            logits = text_logits(model, part)
-            if model.languages.languages:
-                logits = logits - model.offsets[model.languages.predict([t or "" for t in part])[0]]
-            else:
-                logits = logits - model.offsets[-1]
+            logits = text_logits(model, part) - model.thresholds(part)
             wordless = np.array([not text_words(t) for t in part], bool)
             out[start : start + 256] = np.where(wordless, 0, 1 / (1 + np.exp(-np.clip(logits, -30, 30))))
         return pa.array(out)

@@ -91,3 +91,24 @@ def test_bounded_sample_takes_small_groups_whole(spark):
 def test_fractions_and_circled_numbers_are_no_letters():
     assert not any(map(language.has_letter, ["", "½ ² ① 12 _ 三"[:-1], "Ⅷ", "٣"]))
     assert all(map(language.has_letter, ["½ a", "é", "三", "ª"]))
+
+
+def test_long_clean_texts_are_judged_like_short_ones():
+    rng = np.random.default_rng(4)
+    # Made-up insults, and words that toxic texts merely prefer.
+    def text(toxic, words):
+        found = [str(w) for w in rng.choice(WORDS["en"], words)]
+        for at in rng.integers(0, words, max(1, words // 60)):
+            found[at] = f"hint{rng.integers(40)}" if toxic or rng.random() < 0.3 else found[at]
+        return " ".join(found + ["zurgelwump"] * toxic)
+
+    def texts(count, words):
+        return [text(i % 2, words) for i in range(count)], [i % 2 for i in range(count)]
+
+    short, marks = texts(600, 40)
+    model = toxicity.fit_texts(short, marks, ["en"] * len(short))
+    toxicity.calibrate_long_texts(model, *texts(60, 2500), long_from=2000)
+    for words in (40, 2500):
+        unseen, truth = texts(100, words)
+        wrong = (toxicity.text_logits(model, unseen) > model.thresholds(unseen)) != np.array(truth, bool)
+        assert wrong.mean() <= 0.03
