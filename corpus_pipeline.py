@@ -5,7 +5,10 @@ keep one document of each group of near-duplicates, drop documents that repeat
 benchmark passages, and encode what is left.  Each stage takes
 ``(spark, docs, sf_dir)``, works on everything that the stage before it kept,
 and returns a DataFrame; ``run`` writes each result as Parquet in the shared
-folder and gives the files to the next stage.
+folder and gives the files to the next stage.  Repeated rows are single
+documents of their own until near-duplicates are dropped, a null text is an
+empty one, further columns are kept whatever their names, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,6 +23,11 @@ from hazardlake.session import scratch_location
 from hazardlake.sources.tables import read_table
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A column name that the documents do not have."""
+    return "_" + max((c.lower() for c in docs.columns), key=len)
+
+
 def _text_digest() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
@@ -29,16 +37,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     the documents themselves name."""
     hand_out_texts(spark)
     model = language.fit_language_model(docs)
-    found = docs.withColumn("_language", language.identify_language(F.col("text"), model))
-    return found.where("_language.accepted").select(docs.columns)
+    name = _free_name(docs)
+    found = docs.withColumn(name, language.identify_language(F.col("text"), model))
+    return found.where(F.col(name)["accepted"]).drop(name)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model fitted on the labelled ones calls toxic."""
     hand_out_texts(spark)
     model = toxicity.fit_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    scored = docs.withColumn("_toxicity", toxicity.toxicity(F.col("text"), model))
-    return scored.where("_toxicity < 0.5").select(docs.columns)
+    name = _free_name(docs)
+    scored = docs.withColumn(name, toxicity.toxicity(F.col("text"), model))
+    return scored.where(F.col(name) < 0.5).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,18 +57,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     hand_out_texts(spark)
     # Ids may be repeated or missing, so a document is known by its text as well.
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _text_digest().alias("digest"))
-    keyed = docs.withColumn("_key", key)
-    groups = simhash.near_duplicates(keyed, "_key", words=3, radius=2)
-    kept = keyed.join(groups.where("_key = component_id").select("_key"), "_key", "left_semi")
-    return kept.dropDuplicates(["_key"]).select(docs.columns)
+    name = _free_name(docs)
+    keyed = docs.withColumn(name, key)
+    groups = simhash.near_duplicates(keyed.select(name, "text"), name, words=3, radius=2)
+    kept = keyed.join(groups.where(F.col(name) == F.col("component_id")).select(name), name, "left_semi")
+    return kept.dropDuplicates([name]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item,
     whether or not they have an id."""
-    keyed = docs.withColumn("_key", _text_digest())
-    hit = contamination.documents_with_hits(keyed, read_table(spark, sf_dir, "benchmark"), "_key", span=10)
-    return keyed.join(hit, "_key", "left_anti").select(docs.columns)
+    name = _free_name(docs)
+    keyed = docs.withColumn(name, _text_digest())
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    hit = contamination.documents_with_hits(keyed.select(name, "text"), benchmark, name, span=10)
+    return keyed.join(hit, name, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
