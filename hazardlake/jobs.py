@@ -23,6 +23,7 @@ from hazardlake.operators import listing as L
 from hazardlake.operators import merge as M
 from hazardlake.operators import regression as G
 from hazardlake.operators import reports as R
+from hazardlake.operators import summaries as SM
 from hazardlake.operators import surveillance as SV
 from hazardlake.plans import dashboard as DB
 from hazardlake.plans import load as LD
@@ -429,6 +430,14 @@ def result_levels(spark, folder):
     return SV.result_levels(_t(spark, folder, "hazards"))
 
 
+def level_trends(spark, folder):
+    return SM.level_trends(SM.yearly_levels(_t(spark, folder, "hazards")))
+
+
+def home_and_abroad(spark, folder, lo=None, hi=None):
+    return SM.home_and_abroad(SM.yearly_roles(_t(spark, folder, "countries")), lo, hi)
+
+
 def notification_forecast(spark, folder):
     return SV.notification_forecast(_t(spark, folder, "notifications"), _t(spark, folder, "hazards"))
 

@@ -129,14 +129,10 @@ UNITS = {"mg/kg": ("µg/kg", 1000), "ppb": ("µg/kg", 1), "mg/l": ("µg/l", 1000
 _UNSIGNED = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
-def result_levels(hazards: DataFrame) -> DataFrame:
-    """Levels at which each substance is found: measured values and those below
-    the limit of measurement, per substance and unit.
-
-    Percentiles come from summaries that tasks merge, with a rank error below
-    one in a thousand, so the values of a common substance are never sorted in
-    one place.
-    """
+def read_levels(hazards: DataFrame) -> DataFrame:
+    """Analytical results as numbers: ``reference``, ``substance``, ``unit``,
+    ``value`` (null for a result below the limit of measurement) and ``below``.
+    Results that state neither are left out, repeated ones count once."""
     unit = F.coalesce(F.lower(strip_ws(F.col("units"))), F.lit(""))
     results = (
         hazards.select("reference", _plain(F.col("substance_hazard")).alias("substance"), unit.alias("unit"), "analytical_result")
@@ -150,12 +146,24 @@ def result_levels(hazards: DataFrame) -> DataFrame:
     for name, (other, times) in UNITS.items():
         factor = F.when(F.col("unit") == name, times).otherwise(factor)
         common = F.when(F.col("unit") == name, other).otherwise(common)
-    levels = results.select(
+    return results.select(
+        "reference",
         "substance",
         common.alias("unit"),
         (number(f"^({_UNSIGNED})(?:±{_UNSIGNED})?$") * factor).alias("value"),
         text.rlike(f"^<{_UNSIGNED}$").alias("below"),
     ).where("value is not null or below")
+
+
+def result_levels(hazards: DataFrame) -> DataFrame:
+    """Levels at which each substance is found: measured values and those below
+    the limit of measurement, per substance and unit.
+
+    Percentiles come from summaries that tasks merge, with a rank error below
+    one in a thousand, so the values of a common substance are never sorted in
+    one place.
+    """
+    levels = read_levels(hazards)
     share = lambda p: F.percentile_approx("value", p, 1000)
     return levels.groupBy("substance", "unit").agg(
         F.count("value").alias("measured"),
