@@ -43,6 +43,19 @@ def test_files_are_read_whole(spark, tmp_path):
     assert all(r.fetched_at for r in rows)
 
 
+def test_tasks_read_many_small_files(spark, tmp_path):
+    most = D.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    for i in range(most + 20):
+        write(str(tmp_path), f"ref-R{i}/x.xml", b"made up for the test")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        files = D.read_document_files(spark, str(tmp_path))
+        assert files.rdd.getNumPartitions() == most
+        assert {r.reference for r in files.collect()} == {f"R{i}" for i in range(most + 20)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_load_from_files(spark, small, tmp_path):
     root, docs = str(tmp_path / "files"), read_table(spark, small, "xml_documents").where("xml is not null")
     for i, r in enumerate(docs.collect()):
