@@ -33,9 +33,6 @@ FACT_COLUMNS = [
 ]
 
 
-ROLE_COLUMNS = ["country", "origin", "distribution"]
-
-
 def notification_attributes(notifications: DataFrame) -> DataFrame:
     """Per notification: reference, reporter, year and the two categories."""
     return notifications.select(
@@ -62,18 +59,19 @@ def build_fact_table(
     """
     n = notification_attributes(notifications)
     distr_roles = [1, 2] if other_as_distribution else [1]
-    flagged = F.struct(
-        "country",
-        F.when(F.col("role") == 0, F.col("country")).alias("origin"),
-        F.when(F.col("role").isin(*distr_roles), F.col("country")).alias("distribution"),
-    )
     # Structs, so that null values are kept as values.
+    flagged = F.struct("country", (F.col("role") == 0).alias("o"), F.col("role").isin(*distr_roles).alias("d"))
     flags = countries.groupBy("reference").agg(F.collect_set(flagged).alias("flags"))
     found = hazards.groupBy("reference").agg(F.collect_set(F.struct("category")).alias("found"))
     # The reporter stands in for a missing country and may repeat a flagged one.
+    nobody = F.struct(F.lit(None).cast("string").alias("country"), F.lit(False).alias("o"), F.lit(False).alias("d"))
     named = F.transform(
-        F.coalesce("flags", F.array(F.struct(*[F.lit(None).cast("string").alias(c) for c in ROLE_COLUMNS]))),
-        lambda f: f.withField("country", F.coalesce(f["country"], F.col("reported_by"))),
+        F.coalesce("flags", F.array(nobody)),
+        lambda f: F.struct(
+            F.coalesce(f["country"], F.col("reported_by")).alias("country"),
+            F.when(f["o"], f["country"]).alias("origin"),
+            F.when(f["d"], f["country"]).alias("distribution"),
+        ),
     )
     facts = (
         n.join(flags, "reference", "left")

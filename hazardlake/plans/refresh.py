@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from hazardlake.operators import facts as FT
 from hazardlake.operators import reports as R
 from hazardlake.plans.load import load_between_dates
-from hazardlake.schemas import TARGET_TABLES
+from hazardlake.schemas import STAGING_TABLES, TARGET_TABLES
+from hazardlake.sources.staging import read_batch
 from hazardlake.sources.store import Snapshot, TableStore, folder_year
 
 # The name under which the store publishes the reports' fact table, and the
@@ -22,11 +24,18 @@ _FOLDER = "fact_year"
 _NO_YEAR = -1
 
 
-def _facts(store: TableStore, paths: dict[str, list[str]]) -> DataFrame:
-    """Facts of the given target folders, summed per distinct combination."""
+def _facts(store: TableStore, paths: dict[str, list[str]], references: DataFrame | None = None) -> DataFrame:
+    """Facts of the given target folders (only of some references, if given),
+    summed per distinct combination."""
     tables = {name: store.read_paths(name, paths[name]) for name in TARGET_TABLES}
+    if references is not None:
+        tables = {name: table.join(references, "reference", "left_semi") for name, table in tables.items()}
     facts = FT.build_fact_table(tables["notifications"], tables["countries"], tables["hazards"])
-    return R.sum_facts(facts, _KEYS)
+    # An origin or distribution is the row's country or null, so whether there
+    # is one says it all, and the sums move one name instead of three.
+    roles = ["origin", "distribution"]
+    summed = R.sum_facts(facts.withColumns({c: F.col(c).isNotNull() for c in roles}), _KEYS)
+    return summed.withColumns({c: F.when(F.col(c), F.col("country")) for c in roles})
 
 
 _KEYS = [c for c in FT.FACT_COLUMNS if c != "num_instances"]
@@ -38,7 +47,16 @@ def current_facts(store: TableStore) -> DataFrame:
     return FT.read_fact_folders(store.spark, store.snapshot().tables.get(FACT_TABLE, []))
 
 
-def refresh_facts(store: TableStore) -> set[int]:
+def staged_references(store: TableStore, batch_id: int) -> DataFrame | None:
+    """References with rows in a staged batch: the only ones whose target rows
+    its merge changes.  None if nothing was ever staged."""
+    if not all(map(store.exists, STAGING_TABLES)):
+        return None
+    staged = [read_batch(store, name, [batch_id]).select("reference") for name in STAGING_TABLES]
+    return reduce(DataFrame.union, staged).distinct()
+
+
+def refresh_facts(store: TableStore, references: DataFrame | None = None) -> set[int]:
     """Bring the published facts up to date with the target tables, whatever
     loads came between.  Returns the years whose facts were written again.
 
@@ -47,6 +65,9 @@ def refresh_facts(store: TableStore) -> set[int]:
     added.  Facts that a load leaves alone cancel out, and what remains is
     added to the stored facts of the years it belongs to.  A first call, or a
     table that is not stored by year, reads everything.
+
+    ``references`` may name all those whose target rows have changed since the
+    last call; then only their facts are worked out.
     """
     snap = store.snapshot()
     now = {name: snap.tables.get(name, []) for name in TARGET_TABLES}
@@ -58,13 +79,19 @@ def refresh_facts(store: TableStore) -> set[int]:
     def part(paths: dict[str, list[str]]) -> dict[str, list[str]]:
         return {n: [p for p in ps if None in touched or folder_year(p) in touched] for n, ps in paths.items()}
 
-    minus = _facts(store, part(then)).withColumn("num_instances", -F.col("num_instances"))
-    change = R.sum_facts(_facts(store, part(now)).unionByName(minus), _KEYS).where("num_instances != 0").checkpoint()
+    change = _facts(store, part(now), references)
+    if any(then.values()):
+        minus = _facts(store, part(then), references).withColumn("num_instances", -F.col("num_instances"))
+        change = R.sum_facts(change.unionByName(minus), _KEYS).where("num_instances != 0")
+    change = change.checkpoint()
     year = F.coalesce("year", F.lit(_NO_YEAR))
     years = {r[0] for r in change.select(year).distinct().collect()}
     folders = {int(p.rpartition("=")[2]): p for p in snap.tables.get(FACT_TABLE, [])}
-    stored = FT.read_fact_folders(store.spark, [p for y, p in folders.items() if y in years])
-    facts = R.sum_facts(stored.unionByName(change), _KEYS).where("num_instances > 0")
+    stored = [p for y, p in folders.items() if y in years]
+    facts = change
+    if stored:
+        facts = R.sum_facts(FT.read_fact_folders(store.spark, stored).unionByName(change), _KEYS)
+    facts = facts.where("num_instances > 0")
     path = store.new_data_path(FACT_TABLE)
     facts.withColumn(_FOLDER, year).hint("rebalance", _FOLDER).write.partitionBy(_FOLDER).parquet(path)
     written = {r[0] for r in store.spark.read.schema(f"{_FOLDER} int").parquet(path).distinct().collect()}
@@ -111,7 +138,7 @@ def refresh_reports(
     refresh_facts(store)
     before = store.snapshot()
     load_between_dates(store, pages, docs, lo, hi, batch_id)
-    refresh_facts(store)
+    refresh_facts(store, staged_references(store, batch_id))
     old = totals(before).withColumnRenamed("total", "total_before")
     new = totals(store.snapshot()).withColumnRenamed("total", "total_after")
     return (

@@ -67,6 +67,26 @@ def test_refreshed_reports_show_both_sides_of_the_load(spark, small, store_root)
     assert all(r.total_before == r.total_after for r in again)
 
 
+def test_a_load_works_out_only_the_facts_it_changes(spark, small, store_root, monkeypatch):
+    store = TableStore(spark, store_root)
+    store.register({t: table_path(small, t) for t in TARGET_TABLES})
+    pages, docs = read_table(spark, small, "listing_pages"), read_table(spark, small, "xml_documents")
+    used, build = [], FT.build_fact_table
+
+    def noted(notifications, *children):
+        used.append(notifications.count())
+        return build(notifications, *children)
+
+    monkeypatch.setattr(FT, "build_fact_table", noted)
+    refresh.refresh_reports(store, pages, docs, dt.date(2020, 1, 1), dt.date(2021, 2, 1), 1)
+    staged = store.read("stg_notifications").select("reference").distinct().count()
+    assert len(used) == 3 and 0 < max(used[1:]) <= staged < used[0]
+    tables = [store.read(name) for name in ("notifications", "countries", "hazards")]
+    whole = build(*tables).groupBy(refresh._KEYS).agg(F.sum("num_instances").alias("num_instances"))
+    facts = refresh.current_facts(store).select(whole.columns)
+    assert Counter(map(tuple, facts.collect())) == Counter(map(tuple, whole.collect()))
+
+
 def test_a_merge_reads_only_the_years_of_its_batch(spark, small, store_root, monkeypatch):
     store = TableStore(spark, store_root)
     store.register({t: table_path(small, t) for t in TARGET_TABLES})
