@@ -34,6 +34,9 @@ from hazardlake.schemas import HAZARD_COLUMNS, NOTIFICATION_COLUMNS, NOTIFICATIO
 #: Those of the given ids that may not be used for new rows.
 TakenIds = Callable[[DataFrame], DataFrame]
 
+#: Rows that one task looks through for repeated ids, on average.
+IDS_PER_TASK = 500_000
+
 
 def valid_reference(col: Column) -> Column:
     """A key longer than one character once trailing spaces are removed."""
@@ -215,49 +218,60 @@ def orphan_staged_children(
     return out
 
 
+def repeated_ids(table: DataFrame) -> DataFrame:
+    """Ids that more than one row has.
+
+    Hardly any id repeats, so counting before the shuffle would keep nearly
+    all of them in memory and save nothing.  Rows are dealt out by id first,
+    to more tasks the more rows there are, so a task's memory does not grow
+    with the table.  Rows that share one id take up a single counter.
+    """
+    tasks = max(1, -(-table.count() // IDS_PER_TASK))
+    return table.select("id").repartition(tasks, "id").groupBy("id").count().where("count > 1").select("id")
+
+
 def check_target_integrity(
     notifications: DataFrame, hazards: DataFrame, countries: DataFrame
 ) -> DataFrame:
     """Violations of the key rules: duplicates, short keys, orphans, roles."""
 
-    def row(table: str, violation: str, value: Column) -> list[Column]:
-        return [
+    def row(table: str, violation: str, value: Column) -> Column:
+        return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(violation).alias("violation"),
             value.cast("string").alias("value"),
-        ]
-
-    refs = notifications.select("reference")
-    parts = [
-        notifications.groupBy("reference")
-        .count()
-        .where("count > 1")
-        .select(*row("notifications", "duplicate_reference", F.col("reference"))),
-        notifications.where(~valid_reference(F.col("reference"))).select(
-            *row("notifications", "short_reference", F.col("reference"))
-        ),
-    ]
-    for table, df in (("hazards", hazards), ("countries", countries)):
-        parts.append(
-            df.groupBy("id").count().where("count > 1").select(*row(table, "duplicate_id", F.col("id")))
-        )
-        # Distinct child references first (collapsed map-side), so the anti
-        # join moves one row per reference, not one per child row.
-        parts.append(
-            df.select("reference")
-            .distinct()
-            .join(refs, "reference", "left_anti")
-            .select(*row(table, "orphan", F.col("reference")))
         )
-    parts.append(
-        countries.where(~F.col("role").isin(0, 1, 2) | F.col("role").isNull()).select(
-            *row("countries", "bad_role", F.col("reference"))
+
+    # One grouping of all three tables' references (collapsed map-side) answers
+    # every rule on them; joins would have to sort them all.
+    yes, ref = F.lit(True), F.col("reference")
+    bad_role = ~F.col("role").isin(0, 1, 2) | F.col("role").isNull()
+    uses = (
+        notifications.select(ref, yes.alias("parent"))
+        .unionByName(hazards.select(ref, yes.alias("hazard")), allowMissingColumns=True)
+        .unionByName(
+            countries.select(ref, yes.alias("country"), bad_role.alias("bad_role")), allowMissingColumns=True
         )
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    found = uses.groupBy("reference").agg(
+        F.count("parent").alias("parents"),
+        *[F.bool_or(c).alias(c) for c in ("hazard", "country", "bad_role")],
+    )
+    # A null reference matches no parent.
+    orphan = (F.col("parents") == 0) | ref.isNull()
+    rules = [
+        (F.col("parents") > 1, row("notifications", "duplicate_reference", ref)),
+        ((F.col("parents") > 0) & ~valid_reference(ref), row("notifications", "short_reference", ref)),
+        (orphan & F.col("hazard"), row("hazards", "orphan", ref)),
+        (orphan & F.col("country"), row("countries", "orphan", ref)),
+        (F.col("bad_role"), row("countries", "bad_role", ref)),
+    ]
+    out = found.select(F.inline(F.array_compact(F.array(*[F.when(broken, violation) for broken, violation in rules]))))
+    for table, df in (("hazards", hazards), ("countries", countries)):
+        out = out.unionByName(
+            repeated_ids(df).select(row(table, "duplicate_id", F.col("id")).alias("row")).select("row.*")
+        )
+    return out
 
 
 def staged_batch_counts(

@@ -158,6 +158,38 @@ def test_integrity_violations(spark):
     }
 
 
+def test_integrity_of_repeated_and_null_keys(spark):
+    # Made-up target rows: keys on many rows, and null ones in every table.
+    n = spark.createDataFrame([(None,), ("A1",)], "reference string")
+    h = spark.createDataFrame([(1, None), (1, "ZZ"), (1, "ZZ"), (None, "A1"), (None, "A1")], "id bigint, reference string")
+    c = spark.createDataFrame([(1, None, None), (2, "ZZ", 3), (3, "ZZ", 4)], "id bigint, reference string, role int")
+    assert Counter(tuple(r) for r in M.check_target_integrity(n, h, c).collect()) == Counter([
+        ("hazards", "duplicate_id", "1"),
+        ("hazards", "duplicate_id", None),
+        ("hazards", "orphan", None),
+        ("hazards", "orphan", "ZZ"),
+        ("countries", "orphan", None),
+        ("countries", "orphan", "ZZ"),
+        ("countries", "bad_role", None),
+        ("countries", "bad_role", "ZZ"),
+    ])
+
+
+def test_integrity_check_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(M, "IDS_PER_TASK", 100)
+    n = spark.range(500).select(F.col("id").cast("string").alias("reference"))
+    h = spark.range(1000).select("id", F.lit("10").alias("reference"))
+    c = spark.range(1501).select("id", F.lit("10").alias("reference"), F.lit(0).alias("role"))
+    found = M.check_target_integrity(n, h, c)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"hashpartitioning\(id#\d+L?, (\d+)\)", plan) == ["10", "16"], plan
+    assert "Join" not in plan, plan
+    assert {r["value"] for r in found.collect()} == {str(i) for i in range(10)}
+
+
 def test_clashing_ids_are_rehashed(spark):
     from pyspark.sql import functions as F
 
